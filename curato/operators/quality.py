@@ -212,17 +212,34 @@ def flag_rows(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject",
     return rows.withColumn("reject_reasons", reasons).withColumn("valid", F.size("reject_reasons") == 0)
 
 
-def checks_of(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
-    """The three check rows of a run from one aggregate over :func:`flag_rows` output."""
+def run_summary(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
+    """One aggregate row over :func:`flag_rows` output with everything a run reports.
+
+    Valid and invalid counts, duplicated ids, NULLs per critical column and
+    uncastable ratings of the merged rows, and the sorted distinct segments
+    of the valid rows (NULL as UNKNOWN; a handful of labels).
+    """
     merged = F.col("_merged")
-    agg = flagged.agg(
+    valid = F.size("reject_reasons") == 0
+    return flagged.agg(
+        F.count_if(valid).alias("valid_count"),
+        F.count_if(~valid).alias("invalid_count"),
         F.count_if(merged & F.col("_dup")).alias("n_dup"),
         _null_count_map(critical, merged).alias("nulls"),
         F.count_if(merged & lenient_int("rating").isNull()).alias("n_bad"),
+        F.array_sort(F.collect_set(F.when(valid, F.coalesce(F.col("segmento"), F.lit("UNKNOWN"))))).alias("segments"),
     )
-    return agg.select(F.explode(F.array(
-        duplicate_check(F.col("n_dup")), null_check(F.col("nulls")), type_check(F.col("n_bad"))
-    )).alias("c")).select("c.*")
+
+
+def check_structs() -> list[Column]:
+    """The three check results as structs over :func:`run_summary` columns."""
+    return [duplicate_check(F.col("n_dup")), null_check(F.col("nulls")), type_check(F.col("n_bad"))]
+
+
+def checks_of(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
+    """The three check rows of a run from one aggregate over :func:`flag_rows` output."""
+    summary = run_summary(flagged, critical)
+    return summary.select(F.explode(F.array(*check_structs())).alias("c")).select("c.*")
 
 
 def validate_and_split(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject") -> Validation:

@@ -149,8 +149,7 @@ def _labels_struct(labels: dict[str, str]) -> Column:
 
 
 def run_report(
-    flagged: DataFrame,
-    checks: DataFrame,
+    summary: DataFrame,
     run_date: str,
     started_at,
     ended_at,
@@ -158,23 +157,35 @@ def run_report(
     source: dict[str, str] | None = None,
     application_id: str | None = None,
 ) -> DataFrame:
-    """One-row success report of a run, with the whole document as JSON (NULL fields kept)."""
+    """One-row success report of a run from its :func:`run_summary`, with the whole document as JSON.
+
+    Nothing is aggregated again: the summary row already holds the counts,
+    the check inputs and the segments, so the report is a projection.
+    NULL fields are kept in the JSON text.
+    """
+    from curato.operators.quality import check_structs
+
     owner = owner or DEFAULT_OWNER
     source = source or DEFAULT_SOURCE
-    counts = validity_counts(flagged)
-    label = segment_label(flagged)
-    by_check = checks.agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "check", F.struct("message", "status", "code").alias("r")
-        ))).alias("results"),
-        F.count_if(F.col("status")).cast("int").alias("success_count"),
-        F.count_if(~F.col("status")).cast("int").alias("error_count"),
+    total = F.col("valid_count") + F.col("invalid_count")
+    pct = lambda c: F.coalesce(F.try_divide(F.col(c) * F.lit(100.0), total), F.lit(0.0))
+    dup, nul, typ = check_structs()
+    start, end = F.lit(started_at).cast("timestamp"), F.lit(ended_at).cast("timestamp")
+    row = summary.select(
+        "valid_count", "invalid_count", total.alias("total_records"),
+        pct("valid_count").alias("valid_percentage"), pct("invalid_count").alias("invalid_percentage"),
+        F.struct(dup.alias("duplicate_check"), nul.alias("null_check"), typ.alias("type_consistency_check")).alias("checks"),
+        F.when(F.size("segments") == 0, F.lit("NA")).otherwise(F.upper(F.array_join("segments", ","))).alias("type_client"),
+        format_duration_minutes(start, end).alias("total_processing_time"),
+        utc_text(start, "yyyy-MM-dd HH:mm:ss").alias("start_ts"),
+        utc_text(end, "yyyy-MM-dd HH:mm:ss").alias("end_ts"),
+        F.concat(utc_text(end, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z")).alias("report_ts"),
     )
-    times = flagged.sparkSession.createDataFrame(
-        [(started_at, ended_at)], "started_at timestamp, ended_at timestamp"
-    ).transform(run_timing)
-    row = counts.crossJoin(label).crossJoin(by_check).crossJoin(times)
-    res = F.col("results")
+    names = ["duplicate_check", "null_check", "type_consistency_check"]
+    status = [F.col(f"checks.{n}.status") for n in names]
+    success = reduce(lambda a, b: a + b, [F.when(s_, 1).otherwise(0) for s_ in status]).cast("int")
+    row = row.withColumn("success_count", success).withColumn("error_count", (F.lit(3) - success).cast("int"))
+    result = lambda n: F.struct(*[F.col(f"checks.{n}.{k}").alias(k) for k in ("message", "status", "code")])
     report = F.struct(
         F.lit(application_id).cast("string").alias("application_id"),
         F.lit(run_date).alias("run_date"),
@@ -183,11 +194,7 @@ def run_report(
         F.struct(F.col("invalid_count").alias("count"), F.col("invalid_percentage").alias("percentage")).alias("invalid_data"),
         F.col("total_records"),
         F.col("total_processing_time"),
-        F.struct(
-            res["duplicate_check"].alias("duplicate_check"),
-            res["null_check"].alias("null_check"),
-            res["type_consistency_check"].alias("type_consistency_check"),
-        ).alias("validation_results"),
+        F.struct(*[result(n).alias(n) for n in names]).alias("validation_results"),
         F.col("success_count"),
         F.col("error_count"),
         F.col("type_client"),
@@ -198,9 +205,9 @@ def run_report(
     return row.select(
         F.lit(run_date).alias("run_date"),
         "valid_count", "valid_percentage", "invalid_count", "invalid_percentage", "total_records",
-        res["duplicate_check"]["code"].alias("duplicate_code"),
-        res["null_check"]["code"].alias("null_code"),
-        res["type_consistency_check"]["code"].alias("type_code"),
+        F.col("checks.duplicate_check.code").alias("duplicate_code"),
+        F.col("checks.null_check.code").alias("null_code"),
+        F.col("checks.type_consistency_check.code").alias("type_code"),
         "success_count", "error_count", "type_client", "total_processing_time", "start_ts", "end_ts",
         F.to_json(report, {"ignoreNullFields": "false"}).alias("report_json"),
     )

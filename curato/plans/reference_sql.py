@@ -512,3 +512,38 @@ REFERENCE_SQL = {
     "parse_stage_reports": PARSE_STAGE_REPORTS,
     "stage_metric_rollup": STAGE_METRIC_ROLLUP,
 }
+
+
+def daily_curation_sql(run_date: str = RUN_DATE, with_history: bool = True) -> str:
+    """The rows a daily run writes for ``run_date``: silver columns, odate and reasons."""
+    ctes = FLAGGED_CTES.replace(f"'{RUN_DATE}'", f"'{run_date}'")
+    if not with_history:
+        ctes = ctes.replace(f"old AS (SELECT * FROM silver_snapshots WHERE odate < '{run_date}')",
+                            "old AS (SELECT * FROM silver_snapshots WHERE false)")
+    return f"WITH {ctes} SELECT {cols(SILVER)}, '{run_date}' AS odate, reject_reasons FROM flagged"
+
+
+DAILY_CURATION = daily_curation_sql()
+INITIAL_LOAD = daily_curation_sql(with_history=False)
+DAILY_CURATION_RERUN = daily_curation_sql("20240315")
+
+WRITE_SPLIT_OUTPUTS = f"""
+SELECT CASE WHEN len(reject_reasons) = 0 THEN 'silver' ELSE 'quarantine' END AS output, *
+FROM ({DAILY_CURATION})"""
+
+WRITE_DAILY_PARTITION = f"""
+SELECT * FROM silver_snapshots WHERE odate <> '{RUN_DATE}'
+UNION ALL
+SELECT * EXCLUDE (reject_reasons) FROM ({DAILY_CURATION}) WHERE len(reject_reasons) = 0"""
+
+REFERENCE_SQL.update({
+    "daily_curation": DAILY_CURATION,
+    "initial_load": INITIAL_LOAD,
+    "write_split_outputs": WRITE_SPLIT_OUTPUTS,
+})
+
+# Statements for jobs whose input needs preparing first (a silver root seeded from silver_snapshots).
+SEEDED_REFERENCE_SQL = {
+    "daily_curation_rerun": DAILY_CURATION_RERUN,
+    "write_daily_partition": WRITE_DAILY_PARTITION,
+}
