@@ -536,7 +536,13 @@ SELECT * FROM silver_snapshots WHERE odate <> '{RUN_DATE}'
 UNION ALL
 SELECT * EXCLUDE (reject_reasons) FROM ({DAILY_CURATION}) WHERE len(reject_reasons) = 0"""
 
+RUN_CHECKS = f"""
+SELECT * FROM ({CHECK_DUPLICATES})
+UNION ALL SELECT * FROM ({CHECK_NULLS})
+UNION ALL SELECT * FROM ({CHECK_TYPES})"""
+
 REFERENCE_SQL.update({
+    "run_checks": RUN_CHECKS,
     "daily_curation": DAILY_CURATION,
     "initial_load": INITIAL_LOAD,
     "write_split_outputs": WRITE_SPLIT_OUTPUTS,
