@@ -25,23 +25,29 @@ def _trim_ws(c: Column) -> Column:
 
 
 def parse_kv_entries(text: Column | str) -> Column:
-    """array<struct<key, value>> of the report's entries, one per distinct key, last line winning."""
+    """array<struct<key, value>> of the report's entries, one per distinct key, last line winning.
+
+    Entries are sorted by key with the latest line first and the first of
+    each key is kept, so a report of k lines costs O(k log k).
+    """
     lines = F.split(_trim_ws(_c(text)), "\n")
-    kept = F.filter(lines, lambda ln: (_trim_ws(ln) != "") & ~ln.startswith("Scheduling mode"))
-    parts = F.transform(kept, lambda ln: F.split(_trim_ws(ln), KV_SEPARATOR))
-    pairs = F.filter(parts, lambda p: F.size(p) == 2)
+    numbered = F.transform(lines, lambda ln, i: F.struct(ln.alias("ln"), i.alias("pos")))
+    kept = F.filter(
+        numbered, lambda e: (_trim_ws(e["ln"]) != "") & ~e["ln"].startswith("Scheduling mode")
+    )
+    parts = F.transform(kept, lambda e: F.struct(F.split(_trim_ws(e["ln"]), KV_SEPARATOR).alias("p"), e["pos"].alias("pos")))
+    pairs = F.filter(parts, lambda e: F.size(e["p"]) == 2)
     entries = F.transform(
         pairs,
-        lambda p: F.struct(_trim_ws(p[0]).alias("key"), _trim_ws(p[1]).alias("value")),
+        lambda e: F.struct(
+            _trim_ws(e["p"][0]).alias("key"), (-e["pos"]).alias("order"), _trim_ws(e["p"][1]).alias("value")
+        ),
     )
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
-            lambda later: later["key"] == e["key"],
-        )
-        | (i + 1 == F.size(entries)),
+    ordered = F.array_sort(entries)
+    latest = F.filter(
+        ordered, lambda e, i: (i == 0) | (F.element_at(ordered, i)["key"] != e["key"])
     )
+    return F.transform(latest, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
 
 
 def parse_kv_report(text: Column | str) -> Column:

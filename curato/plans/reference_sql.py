@@ -536,6 +536,23 @@ SELECT * FROM silver_snapshots WHERE odate <> '{RUN_DATE}'
 UNION ALL
 SELECT * EXCLUDE (reject_reasons) FROM ({DAILY_CURATION}) WHERE len(reject_reasons) = 0"""
 
+TRANSLITERATE_UDF = """
+SELECT comment, strip_accents(comment) AS transliterated
+FROM (SELECT DISTINCT comment FROM review_drops WHERE comment IS NOT NULL)"""
+
+FAILURE_REPORT = f"""
+WITH runs AS (SELECT * FROM job_runs WHERE upper(status) = 'FAILED'),
+req AS (SELECT run_id, run_date, trim(unnest(string_split(segments, ','))) AS segmento FROM runs),
+day_seg AS (
+  SELECT DISTINCT odate, {segment_of(FOLDER)} AS segmento FROM review_drops),
+present AS (SELECT r.run_id, r.segmento FROM req r SEMI JOIN day_seg d
+            ON d.odate = r.run_date AND d.segmento = r.segmento AND d.segmento IN ('pf', 'pj')),
+cl AS (SELECT run_id, list_sort(list(DISTINCT segmento)) AS client FROM present GROUP BY run_id)
+SELECT r.run_id, strftime(timezone('UTC', coalesce(r.ended_at, r.started_at)), '%Y-%m-%dT%H:%M:%S.%f') AS event_ts,
+       'silver' AS layer, 'curation' AS project, 'daily_curation' AS job, 'P3' AS priority, 'data' AS tower,
+       coalesce(cl.client, ['UNKNOWN_CLIENT']) AS client, 'Erro desconhecido' AS error
+FROM runs r LEFT JOIN cl USING (run_id)"""
+
 RUN_CHECKS = f"""
 SELECT * FROM ({CHECK_DUPLICATES})
 UNION ALL SELECT * FROM ({CHECK_NULLS})
@@ -543,6 +560,8 @@ UNION ALL SELECT * FROM ({CHECK_TYPES})"""
 
 REFERENCE_SQL.update({
     "run_checks": RUN_CHECKS,
+    "transliterate_udf": TRANSLITERATE_UDF,
+    "failure_report": FAILURE_REPORT,
     "daily_curation": DAILY_CURATION,
     "initial_load": INITIAL_LOAD,
     "write_split_outputs": WRITE_SPLIT_OUTPUTS,
