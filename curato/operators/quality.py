@@ -180,26 +180,9 @@ class Validation(NamedTuple):
     checks: DataFrame
 
 
-def flag_rows(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject",
-              required=REQUIRED_COLUMNS) -> DataFrame:
-    """Merged rows plus NULL-id batch rows, with ``reject_reasons``, ``valid`` and two helper flags.
-
-    ``_dup`` marks ids duplicated in the batch; ``_merged`` marks rows that
-    come from the merge (the checks look at those only).
-    """
+def _with_reasons(rows: DataFrame, on_duplicate: str, required) -> DataFrame:
     if on_duplicate not in ("reject", "collapse"):
         raise ValueError("on_duplicate must be 'reject' or 'collapse'")
-    dup_ids = duplicate_keys(batch).select("id", F.lit(True).alias("_dup"))
-    from_merge = merged.join(dup_ids, "id", "left").select(
-        *SILVER_COLUMNS, F.coalesce(F.col("_dup"), F.lit(False)).alias("_dup"), F.lit(True).alias("_merged")
-    )
-    null_ids = batch.where(F.col("id").isNull()).select(
-        *[F.col(c).cast("string").alias(c) for c in SILVER_COLUMNS[:-1]],
-        F.array().cast(HISTORY_TYPE).alias("historical_data"),
-        F.lit(False).alias("_dup"),
-        F.lit(False).alias("_merged"),
-    )
-    rows = from_merge.unionByName(null_ids)
     dup_reason = F.col("_dup") if on_duplicate == "reject" else F.lit(False)
     reasons = F.filter(
         F.array(
@@ -212,6 +195,51 @@ def flag_rows(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject",
     return rows.withColumn("reject_reasons", reasons).withColumn("valid", F.size("reject_reasons") == 0)
 
 
+def _null_id_rows(rows: DataFrame, copies: str | None = None) -> DataFrame:
+    out = rows.where(F.col("id").isNull())
+    if copies is not None:
+        out = out.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int"))))
+    return out.select(
+        *[F.col(c).cast("string").alias(c) for c in SILVER_COLUMNS[:-1]],
+        F.array().cast(HISTORY_TYPE).alias("historical_data"),
+        F.lit(False).alias("_dup"),
+        F.lit(False).alias("_merged"),
+    )
+
+
+def flag_rows(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject",
+              required=REQUIRED_COLUMNS) -> DataFrame:
+    """Merged rows plus NULL-id batch rows, with ``reject_reasons``, ``valid`` and two helper flags.
+
+    ``_dup`` marks ids duplicated in the batch; ``_merged`` marks rows that
+    come from the merge (the checks look at those only).  See
+    :func:`curate` for the form that reads the batch once.
+    """
+    dup_ids = duplicate_keys(batch).select("id", F.lit(True).alias("_dup"))
+    from_merge = merged.join(dup_ids, "id", "left").select(
+        *SILVER_COLUMNS, F.coalesce(F.col("_dup"), F.lit(False)).alias("_dup"), F.lit(True).alias("_merged")
+    )
+    return _with_reasons(from_merge.unionByName(_null_id_rows(batch)), on_duplicate, required)
+
+
+def curate(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject", keys=("cpf",),
+           required=REQUIRED_COLUMNS) -> DataFrame:
+    """Merge a standardised batch with history and flag every row, reading the batch once.
+
+    The batch is collapsed to distinct rows with copy counts; the merge, the
+    duplicate test (an id with two or more batch rows) and the NULL-id rows
+    (restored to their multiplicity) all come from that one aggregate.
+    Same rows as :func:`flag_rows` over :func:`merge_with_history`.
+    """
+    from curato.operators.reconcile import collapse_copies, merge_with_history
+
+    collapsed = collapse_copies(batch)
+    merged = merge_with_history(batch, history, keys, new_rows=collapsed, with_row_counts=True)
+    from_merge = merged.select(*SILVER_COLUMNS, (F.col("_rows") > 1).alias("_dup"), F.lit(True).alias("_merged"))
+    rows = from_merge.unionByName(_null_id_rows(collapsed, "_copies"))
+    return _with_reasons(rows, on_duplicate, required)
+
+
 def run_summary(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
     """One aggregate row over :func:`flag_rows` output with everything a run reports.
 

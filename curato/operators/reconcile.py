@@ -13,10 +13,11 @@ whole rows on the customer key more than it must:
 * the old side used for gap filling is reduced to one row per key with a
   map-side-combined ``max`` before it meets the batch, then joined per
   (id, key), so it fans out to nothing;
-* only the pairs needed for the history are formed, from de-duplicated
-  contents of both sides, as an inner equi-join that adaptive execution
-  can split when a key is skewed, and their snapshots are de-duplicated
-  while they are collected (``collect_set`` combines map-side);
+* only the pairs needed for the history are formed, from the distinct
+  batch rows and the history rows, as an inner equi-join that adaptive
+  execution can split when a key is skewed, and their snapshots are
+  de-duplicated while they are collected (``collect_set`` combines
+  map-side);
 * the three per-id results are aggregated on ``id`` and joined on it, so
   they share one partitioning.
 
@@ -177,28 +178,41 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in FLAT_SILVER_COLUMNS])
 
 
-def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_history: bool = True):
-    """The per-id pieces of the merge: newest new side, newest paired old side, history."""
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """Exact repeats of the flat silver columns collapsed into one row with ``_copies``.
+
+    A hash aggregate combined map-side: it shuffles each distinct batch row
+    once, spread over all its values (a hot key is not concentrated), and
+    carries the row counts the duplicate test needs.  The history is not
+    collapsed: its repeats are rare, and the pairs' snapshots are
+    de-duplicated while they are collected anyway.
+    """
+    return _flat(rows).groupBy(*FLAT_SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_history: bool = True,
+                new_rows: DataFrame | None = None):
+    """The per-id pieces of the merge: newest new side (with its row count), newest paired old side, history.
+
+    ``new_rows`` may pass the batch already collapsed by :func:`collapse_copies`.
+    """
     keys = list(keys)
-    new = _flat(batch).where(F.col("id").isNotNull())
+    collapsed = new_rows if new_rows is not None else collapse_copies(batch)
+    new = collapsed.where(F.col("id").isNotNull())
     old = _flat(history)
 
-    new_side = new.groupBy("id").agg(_versions(new).alias("n"))
+    new_side = new.groupBy("id").agg(_versions(new).alias("n"), F.sum("_copies").alias("_rows"))
 
     keyed_new = new.where(_keys_present(keys))
     keyed_old = old.where(_keys_present(keys))
     old_best = keyed_old.groupBy(*keys).agg(_versions(old).alias("o"))
-    id_keys = keyed_new.select("id", *[k for k in keys if k != "id"]).distinct()
+    id_keys = keyed_new.select("id", *[k for k in keys if k != "id"])
     old_side = id_keys.join(old_best, keys).groupBy("id").agg(F.max("o").alias("o"))
 
     hist = None
     if with_history:
-        extra = [k for k in keys if k not in TRACKED_COLUMNS]
-        new_content = keyed_new.select(
-            "id", "segmento", *TRACKED_COLUMNS, *[k for k in extra if k != "id"]
-        ).distinct()
-        old_content = keyed_old.select(*TRACKED_COLUMNS, *extra).distinct()
-        n, o = _prefixed(new_content, NEW), _prefixed(old_content, OLD)
+        n = _prefixed(keyed_new.select("id", "segmento", *TRACKED_COLUMNS), NEW)
+        o = _prefixed(keyed_old.select("id", *TRACKED_COLUMNS), OLD)
         pairs = n.join(o, _key_match(keys), "inner")
         hist = (
             pairs.where(any_change())
@@ -224,19 +238,22 @@ def survivorship_merge(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> D
     return new_side.join(old_side, "id", "left").select(*_survivor_columns())
 
 
-def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> DataFrame:
+def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",), new_rows: DataFrame | None = None,
+                       with_row_counts: bool = False) -> DataFrame:
     """The twelve silver columns for each distinct non-NULL id of the standardised batch.
 
     ``history`` holds earlier silver rows (an ``odate`` column is ignored).
     Old rows paired with no new row give no output; see
-    :func:`merge_keep_unmatched` to carry them.
+    :func:`merge_keep_unmatched` to carry them.  ``with_row_counts`` adds
+    ``_rows``, the number of batch rows of each id.
     """
-    new_side, old_side, hist = merge_parts(batch, history, keys)
+    new_side, old_side, hist = merge_parts(batch, history, keys, new_rows=new_rows)
     empty = F.array().cast(HISTORY_TYPE)
+    extra = [F.col("_rows")] if with_row_counts else []
     return (
         new_side.join(old_side, "id", "left")
         .join(hist, "id", "left")
-        .select(*_survivor_columns(), F.coalesce(F.col("historical_data"), empty).alias("historical_data"))
+        .select(*_survivor_columns(), F.coalesce(F.col("historical_data"), empty).alias("historical_data"), *extra)
     )
 
 

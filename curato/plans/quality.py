@@ -24,8 +24,8 @@ def _merged(spark, folder, run_date):
 def flagged_rows(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
                  on_duplicate: str = "reject") -> DataFrame:
     """The rows a daily run publishes or quarantines, flagged, without writing them."""
-    batch, merged = _merged(spark, folder, run_date)
-    return q.flag_rows(merged, batch, on_duplicate)
+    batch = _batch(spark, folder, run_date)
+    return q.curate(batch, tables.prior_history(spark, folder, run_date), on_duplicate)
 
 
 def filter_complete(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
