@@ -223,18 +223,19 @@ def flag_rows(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject",
 
 
 def curate(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject", keys=("cpf",),
-           required=REQUIRED_COLUMNS) -> DataFrame:
+           required=REQUIRED_COLUMNS, **merge_options) -> DataFrame:
     """Merge a standardised batch with history and flag every row, reading the batch once.
 
     The batch is collapsed to distinct rows with copy counts; the merge, the
     duplicate test (an id with two or more batch rows) and the NULL-id rows
     (restored to their multiplicity) all come from that one aggregate.
-    Same rows as :func:`flag_rows` over :func:`merge_with_history`.
+    Same rows as :func:`flag_rows` over :func:`merge_with_history`;
+    ``merge_options`` (hot-key salting) pass through to the merge.
     """
     from curato.operators.reconcile import collapse_copies, merge_with_history
 
     collapsed = collapse_copies(batch)
-    merged = merge_with_history(batch, history, keys, new_rows=collapsed, with_row_counts=True)
+    merged = merge_with_history(batch, history, keys, new_rows=collapsed, with_row_counts=True, **merge_options)
     from_merge = merged.select(*SILVER_COLUMNS, (F.col("_rows") > 1).alias("_dup"), F.lit(True).alias("_merged"))
     rows = from_merge.unionByName(_null_id_rows(collapsed, "_copies"))
     return _with_reasons(rows, on_duplicate, required)

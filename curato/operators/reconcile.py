@@ -190,11 +190,43 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return _flat(rows).groupBy(*FLAT_SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+# Keys with at least this many history rows are spread over salt buckets in the merge.
+HOT_KEY_ROWS = 1_000_000
+SALT_BUCKETS = 16
+
+
+def _salted_pairs(n: DataFrame, o: DataFrame, old_counts: DataFrame, keys, hot_key_rows: int,
+                  buckets: int) -> DataFrame:
+    """Inner pairs on ``keys`` with hot keys spread over ``buckets`` buckets.
+
+    A key is hot when it has at least ``hot_key_rows`` history rows.  There
+    are at most (history rows / hot_key_rows) such keys, so the list of them
+    is broadcast.  Old rows of a hot key get one bucket from a hash of their
+    values; new rows of a hot key are replicated into every bucket; all other
+    rows use bucket 0.  Every pair therefore meets exactly once.
+    """
+    hot = old_counts.where(F.col("_n_old") >= hot_key_rows).select(*keys, F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot)
+    hot_old = hot.select(*[F.col(k).alias(OLD + k) for k in keys], "_hot")
+    hot_new = hot.select(*[F.col(k).alias(NEW + k) for k in keys], "_hot")
+    o = o.join(hot_old, [OLD + k for k in keys], "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in o.columns]), F.lit(buckets))).otherwise(F.lit(0)),
+    ).drop("_hot")
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long")))
+    n = n.join(hot_new, [NEW + k for k in keys], "left").withColumn("_salt", F.explode(spread)).drop("_hot")
+    return n.join(o, _key_match(keys) & (n["_salt"] == o["_salt"]), "inner").drop("_salt")
+
+
 def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_history: bool = True,
-                new_rows: DataFrame | None = None):
+                new_rows: DataFrame | None = None, hot_key_rows: int | None = HOT_KEY_ROWS,
+                salt_buckets: int = SALT_BUCKETS):
     """The per-id pieces of the merge: newest new side (with its row count), newest paired old side, history.
 
     ``new_rows`` may pass the batch already collapsed by :func:`collapse_copies`.
+    Keys with at least ``hot_key_rows`` history rows are salted over
+    ``salt_buckets`` buckets when the pairs are formed (``None`` turns it off).
     """
     keys = list(keys)
     collapsed = new_rows if new_rows is not None else collapse_copies(batch)
@@ -205,15 +237,18 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
 
     keyed_new = new.where(_keys_present(keys))
     keyed_old = old.where(_keys_present(keys))
-    old_best = keyed_old.groupBy(*keys).agg(_versions(old).alias("o"))
+    old_best = keyed_old.groupBy(*keys).agg(_versions(old).alias("o"), F.count(F.lit(1)).alias("_n_old"))
     id_keys = keyed_new.select("id", *[k for k in keys if k != "id"])
-    old_side = id_keys.join(old_best, keys).groupBy("id").agg(F.max("o").alias("o"))
+    old_side = id_keys.join(old_best.drop("_n_old"), keys).groupBy("id").agg(F.max("o").alias("o"))
 
     hist = None
     if with_history:
         n = _prefixed(keyed_new.select("id", "segmento", *TRACKED_COLUMNS), NEW)
         o = _prefixed(keyed_old.select("id", *TRACKED_COLUMNS), OLD)
-        pairs = n.join(o, _key_match(keys), "inner")
+        if hot_key_rows is not None and salt_buckets > 1:
+            pairs = _salted_pairs(n, o, old_best.select(*keys, "_n_old"), keys, hot_key_rows, salt_buckets)
+        else:
+            pairs = n.join(o, _key_match(keys), "inner")
         hist = (
             pairs.where(any_change())
             .groupBy(F.col(NEW + "id").alias("id"))
@@ -239,7 +274,8 @@ def survivorship_merge(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> D
 
 
 def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",), new_rows: DataFrame | None = None,
-                       with_row_counts: bool = False) -> DataFrame:
+                       with_row_counts: bool = False, hot_key_rows: int | None = HOT_KEY_ROWS,
+                       salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """The twelve silver columns for each distinct non-NULL id of the standardised batch.
 
     ``history`` holds earlier silver rows (an ``odate`` column is ignored).
@@ -247,7 +283,8 @@ def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",), new_
     :func:`merge_keep_unmatched` to carry them.  ``with_row_counts`` adds
     ``_rows``, the number of batch rows of each id.
     """
-    new_side, old_side, hist = merge_parts(batch, history, keys, new_rows=new_rows)
+    new_side, old_side, hist = merge_parts(batch, history, keys, new_rows=new_rows, hot_key_rows=hot_key_rows,
+                                           salt_buckets=salt_buckets)
     empty = F.array().cast(HISTORY_TYPE)
     extra = [F.col("_rows")] if with_row_counts else []
     return (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from curato.operators.quality import checks_of, flag_rows
 from curato.operators.reconcile import merge_keep_unmatched, merge_with_history, survivorship_merge
@@ -99,3 +98,15 @@ def test_match_on_id_gives_own_history(spark):
     assert [s.comment for s in own.historical_data] == ["OLD"]
     by_customer = merge_with_history(batch, history).first()
     assert sorted(s.comment for s in by_customer.historical_data) == ["OLD", "OTHER"]
+
+
+def test_hot_key_salting_gives_the_same_merge(spark):
+    # Invented rows: one customer key holds most of the history and several new reviews.
+    history = history_df(spark, [history_row(f"h{i}", "HOT", comment=f"C{i % 7}", timestamp=f"2024-01-01T0{i % 10}")
+                                 for i in range(50)] + [history_row("x", "COLD", comment="Z")])
+    batch = batch_df(spark, [batch_row(f"n{i}", "HOT", comment=f"C{i}") for i in range(5)]
+                     + [batch_row("c", "COLD"), batch_row("q", None)])
+    plain = sorted(map(repr, merge_with_history(batch, history, hot_key_rows=None).collect()))
+    for buckets in (2, 5):
+        salted = merge_with_history(batch, history, hot_key_rows=10, salt_buckets=buckets)
+        assert sorted(map(repr, salted.collect())) == plain

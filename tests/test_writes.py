@@ -11,7 +11,7 @@ from curato.plans.daily import CurationConfig, run_backfill, run_daily_curation
 from curato.schemas import SILVER_COLUMNS
 from curato.sources.silver import read_quarantine, read_silver
 from curato.sources.sinks import write_daily_partition
-from tests.data import batch_df, batch_row, history_df, history_row
+from tests.data import history_df, history_row
 
 
 def config(spark, scratch, bronze, seed=None):
