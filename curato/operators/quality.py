@@ -192,7 +192,7 @@ def _with_reasons(rows: DataFrame, on_duplicate: str, required) -> DataFrame:
         ),
         lambda x: x.isNotNull(),
     )
-    return rows.withColumn("reject_reasons", reasons).withColumn("valid", F.size("reject_reasons") == 0)
+    return rows.select("*", reasons.alias("reject_reasons"), (F.size(reasons) == 0).alias("valid"))
 
 
 def _null_id_rows(rows: DataFrame, copies: str | None = None) -> DataFrame:

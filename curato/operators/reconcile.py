@@ -222,7 +222,7 @@ def _salted_pairs(n: DataFrame, o: DataFrame, old_counts: DataFrame, keys, hot_k
 def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_history: bool = True,
                 new_rows: DataFrame | None = None, hot_key_rows: int | None = HOT_KEY_ROWS,
                 salt_buckets: int = SALT_BUCKETS):
-    """The per-id pieces of the merge: newest new side (with its row count), newest paired old side, history.
+    """The per-id pieces of the merge: (newest new side ``n``, newest paired old side ``o``, row count), history.
 
     ``new_rows`` may pass the batch already collapsed by :func:`collapse_copies`.
     Keys with at least ``hot_key_rows`` history rows are salted over
@@ -233,13 +233,16 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
     new = collapsed.where(F.col("id").isNotNull())
     old = _flat(history)
 
-    new_side = new.groupBy("id").agg(_versions(new).alias("n"), F.sum("_copies").alias("_rows"))
-
-    keyed_new = new.where(_keys_present(keys))
     keyed_old = old.where(_keys_present(keys))
     old_best = keyed_old.groupBy(*keys).agg(_versions(old).alias("o"), F.count(F.lit(1)).alias("_n_old"))
-    id_keys = keyed_new.select("id", *[k for k in keys if k != "id"])
-    old_side = id_keys.join(old_best.drop("_n_old"), keys).groupBy("id").agg(F.max("o").alias("o"))
+    # Each new row meets the best old row of its key (one per key, so no fan-out); one
+    # aggregate on id then gives the newest new side, the newest paired old side and the
+    # id's batch row count together.
+    with_best = new.join(old_best.drop("_n_old"), keys, "left")
+    sides = with_best.groupBy("id").agg(
+        _versions(new).alias("n"), F.max("o").alias("o"), F.sum("_copies").alias("_rows")
+    )
+    keyed_new = new.where(_keys_present(keys))
 
     hist = None
     if with_history:
@@ -254,7 +257,7 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
             .groupBy(F.col(NEW + "id").alias("id"))
             .agg(F.array_sort(F.collect_set(snapshot_struct())).alias("historical_data"))
         )
-    return new_side, old_side, hist
+    return sides, hist
 
 
 def _survivor_columns() -> list[Column]:
@@ -269,8 +272,8 @@ def _survivor_columns() -> list[Column]:
 
 def survivorship_merge(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> DataFrame:
     """One row per non-NULL new id: each tracked column from the newest new row, else the newest paired old row."""
-    new_side, old_side, _ = merge_parts(batch, history, keys, with_history=False)
-    return new_side.join(old_side, "id", "left").select(*_survivor_columns())
+    sides, _ = merge_parts(batch, history, keys, with_history=False)
+    return sides.select(*_survivor_columns())
 
 
 def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",), new_rows: DataFrame | None = None,
@@ -283,13 +286,12 @@ def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",), new_
     :func:`merge_keep_unmatched` to carry them.  ``with_row_counts`` adds
     ``_rows``, the number of batch rows of each id.
     """
-    new_side, old_side, hist = merge_parts(batch, history, keys, new_rows=new_rows, hot_key_rows=hot_key_rows,
-                                           salt_buckets=salt_buckets)
+    sides, hist = merge_parts(batch, history, keys, new_rows=new_rows, hot_key_rows=hot_key_rows,
+                              salt_buckets=salt_buckets)
     empty = F.array().cast(HISTORY_TYPE)
     extra = [F.col("_rows")] if with_row_counts else []
     return (
-        new_side.join(old_side, "id", "left")
-        .join(hist, "id", "left")
+        sides.join(hist, "id", "left")
         .select(*_survivor_columns(), F.coalesce(F.col("historical_data"), empty).alias("historical_data"), *extra)
     )
 

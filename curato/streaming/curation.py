@@ -85,7 +85,7 @@ class StreamingCuration:
         for day in days:
             if day in done:
                 continue
-            run_daily_curation(spark, cfg, day)
+            run_daily_curation(spark, cfg, day, read_back=False)
             self.mark(spark, batch_id, day)
 
     def result(self, spark: SparkSession) -> DataFrame:
