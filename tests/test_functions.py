@@ -90,3 +90,31 @@ def test_transliterate_udf(spark):
     # The last letter decomposes to U+0438 plus a combining breve, which the default removes.
     assert one_column(spark, values, transliterate_udf()) == ["Otima", "\u0421\u0431\u043e\u0438", None, "e ok 😀", "ASCII"]
     assert one_column(spark, ["abc", None], transliterate_udf(str.upper)) == ["ABC", None]
+
+
+def test_conform_schema_rejects_missing_column(spark):
+    from pyspark.sql import types as T
+
+    from curato.operators.standardize import conform_schema
+
+    df = spark.createDataFrame([("a", 4.7, 12)], "id string, rating double, votes_count bigint")
+    schema = T.StructType([T.StructField("rating", T.IntegerType()), T.StructField("votes_count", T.StringType()),
+                           T.StructField("id", T.StringType())])
+    assert conform_schema(df, schema).collect()[0].asDict() == {"rating": 4, "votes_count": "12", "id": "a"}
+    missing = T.StructType(schema.fields + [T.StructField("comment", T.StringType())])
+    try:
+        conform_schema(df, missing)
+        raised = False
+    except ValueError:
+        raised = True
+    assert raised
+
+
+def test_scan_optional_absent_day_is_empty_and_typed(spark, sf001):
+    from curato.plans import ingest
+
+    absent = ingest.scan_optional(spark, sf001, "20231231", "pj")
+    assert absent.count() == 0
+    assert [f.name for f in absent.schema.fields][-2:] == ["file_path", "found"]
+    present = ingest.scan_optional(spark, sf001, "20240331", "pj").collect()
+    assert present and all(r.found for r in present)

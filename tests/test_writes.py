@@ -100,3 +100,13 @@ def test_failure_is_logged_and_raised(spark, scratch):
     assert raised
     events = spark.read.json(f"{cfg.run_log_root}/kind_norm=fail").collect()
     assert len(events) == 1 and events[0].error
+
+
+def test_pre_environment_returns_previews(spark, scratch, sf0001):
+    cfg = config(spark, scratch, tables.raw_deliveries(spark, sf0001), tables.silver_snapshots(spark, sf0001))
+    cfg.env = "PRE"
+    result = run_daily_curation(spark, cfg, "20240331")
+    preview = result.preview.collect()
+    assert 0 < len(preview) <= 20
+    assert {r.output for r in preview} <= {"valid", "rejected"}
+    assert run_daily_curation(spark, config(spark, f"{scratch}/p", cfg.bronze), "20240331").preview is None
