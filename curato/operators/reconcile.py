@@ -305,8 +305,8 @@ def collect_history(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> Data
 def merge_keep_unmatched(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> DataFrame:
     """:func:`merge_with_history` plus the latest version of each earlier review nobody touched.
 
-    An old id is carried when none of its rows' keys met a new row and the
-    batch does not hold the id itself.  The carried row is the id's old row
+    An old id is carried when none of its rows' keys met a new row (a batch
+    row with an id) and the batch does not hold the id itself.  The carried row is the id's old row
     with the greatest ``odate``, then timestamp, then the other columns;
     values as stored except that a NULL history becomes [].
     """
@@ -314,7 +314,7 @@ def merge_keep_unmatched(batch: DataFrame, history: DataFrame, keys=("cpf",)) ->
     merged = merge_with_history(batch, history, keys).withColumn("carried", F.lit(False))
     new = batch.where(F.col("id").isNotNull())
     new_ids = new.select("id").distinct()
-    new_keys = batch.where(_keys_present(keys)).select(*keys).distinct()
+    new_keys = new.where(_keys_present(keys)).select(*keys).distinct()
     old = history.where(F.col("id").isNotNull())
     unpaired_ids = old.join(new_keys, keys, "left_anti").select("id").distinct()
     carried_ids = unpaired_ids.join(new_ids, "id", "left_anti")

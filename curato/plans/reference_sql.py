@@ -133,7 +133,7 @@ MERGE_KEEP_UNMATCHED = f"""
 WITH {MERGE_CTES},
 unpaired AS (
   SELECT DISTINCT o.id FROM old o
-  WHERE o.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM batch b WHERE b.cpf = o.cpf)),
+  WHERE o.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM batch b WHERE b.id IS NOT NULL AND b.cpf = o.cpf)),
 carried_ids AS (SELECT id FROM unpaired WHERE id NOT IN (SELECT id FROM batch WHERE id IS NOT NULL)),
 carried AS (
   SELECT * EXCLUDE (rn) FROM (
