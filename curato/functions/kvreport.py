@@ -44,9 +44,18 @@ def parse_kv_entries(text: Column | str) -> Column:
         ),
     )
     ordered = F.array_sort(entries)
-    latest = F.filter(
-        ordered, lambda e, i: (i == 0) | (F.element_at(ordered, i)["key"] != e["key"])
+    # Pair every entry with the key before it (no lambda refers back to ``ordered``,
+    # so the sorted array is built once per report).
+    before = F.concat(
+        F.array(F.lit(None).cast("string")),
+        F.slice(F.transform(ordered, lambda e: e["key"]), 1, F.greatest(F.size(ordered) - 1, F.lit(0))),
     )
+    marked = F.zip_with(
+        ordered, before,
+        lambda e, prev: F.struct(e["key"].alias("key"), e["value"].alias("value"),
+                                 (prev.isNull() | (prev != e["key"])).alias("first")),
+    )
+    latest = F.filter(marked, lambda e: e["key"].isNotNull() & e["first"])
     return F.transform(latest, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
 
 
