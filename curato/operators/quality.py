@@ -241,23 +241,38 @@ def curate(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject", k
     return _with_reasons(rows, on_duplicate, required)
 
 
-def run_summary(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
-    """One aggregate row over :func:`flag_rows` output with everything a run reports.
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("valid_count", T.LongType()),
+    T.StructField("invalid_count", T.LongType()),
+    T.StructField("n_dup", T.LongType()),
+    T.StructField("nulls", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("n_bad", T.LongType()),
+    T.StructField("segments", T.ArrayType(T.StringType())),
+])
 
-    Valid and invalid counts, duplicated ids, NULLs per critical column and
-    uncastable ratings of the merged rows, and the sorted distinct segments
-    of the valid rows (NULL as UNKNOWN; a handful of labels).
-    """
+
+def summary_columns(critical=CRITICAL_COLUMNS) -> list[Column]:
+    """Aggregate columns of :func:`run_summary`, usable in ``agg`` or ``observe``."""
     merged = F.col("_merged")
     valid = F.size("reject_reasons") == 0
-    return flagged.agg(
+    return [
         F.count_if(valid).alias("valid_count"),
         F.count_if(~valid).alias("invalid_count"),
         F.count_if(merged & F.col("_dup")).alias("n_dup"),
         _null_count_map(critical, merged).alias("nulls"),
         F.count_if(merged & lenient_int("rating").isNull()).alias("n_bad"),
         F.array_sort(F.collect_set(F.when(valid, F.coalesce(F.col("segmento"), F.lit("UNKNOWN"))))).alias("segments"),
-    )
+    ]
+
+
+def run_summary(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
+    """One aggregate row over :func:`flag_rows` output with everything a run reports.
+
+    Valid and invalid counts, duplicated ids, NULLs per critical column and
+    uncastable ratings of the merged rows, and the sorted distinct segments
+    of the valid rows (NULL as UNKNOWN; a handful of labels).
+    """
+    return flagged.agg(*summary_columns(critical))
 
 
 def check_structs() -> list[Column]:

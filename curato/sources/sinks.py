@@ -44,14 +44,17 @@ def write_daily_partition(
     return path
 
 
-def write_split_outputs(flagged: DataFrame, silver_root: str, quarantine_root: str, day: str) -> None:
+def write_split_outputs(flagged: DataFrame, silver_root: str, quarantine_root: str, day: str,
+                        observation=None, observed_columns=()) -> None:
     """Valid rows (empty ``reject_reasons``) to silver, the others with their reasons to quarantine.
 
     Callers persist ``flagged`` first so the merge behind it is evaluated once
-    for both writes.
+    for both writes.  With an ``observation``, ``observed_columns`` (aggregate
+    columns) are computed over all flagged rows during the silver write.
     """
     valid = F.size("reject_reasons") == 0
-    write_daily_partition(flagged.where(valid), silver_root, day, SILVER_COLUMNS)
+    source = flagged.observe(observation, *observed_columns) if observation is not None else flagged
+    write_daily_partition(source.where(valid), silver_root, day, SILVER_COLUMNS)
     write_daily_partition(
         flagged.where(~valid), quarantine_root, day, SILVER_COLUMNS + ["reject_reasons"],
         schema=QUARANTINE_SCHEMA,
