@@ -59,3 +59,19 @@ def test_daily_run_from_folders(spark, scratch, sf001):
     a = CurationConfig(f"{scratch}/bronze", f"{scratch}/a/s", f"{scratch}/a/q", f"{scratch}/a/l", seed)
     b = CurationConfig(raw, f"{scratch}/b/s", f"{scratch}/b/q", f"{scratch}/b/l", seed)
     assert bag(run_daily_curation(spark, a, DAY).rows) == bag(run_daily_curation(spark, b, DAY).rows)
+
+
+def test_command_line_daily_run(spark, scratch, sf001):
+    from curato.__main__ import main
+    from curato.sources.silver import read_quarantine, read_silver
+
+    write_layout(spark, tables.raw_deliveries(spark, sf001), f"{scratch}/bronze")
+    args = ["daily", "--bronze", f"{scratch}/bronze", "--silver", f"{scratch}/s", "--quarantine", f"{scratch}/q",
+            "--run-log", f"{scratch}/l", "--date", DAY]
+    assert main(args) == 0
+    day = bronze_day_from_folders(spark, f"{scratch}/bronze", DAY)
+    expected = day.where(F.col("id").isNotNull()).select("id").distinct().count() + day.where(F.col("id").isNull()).count()
+    total = read_silver(spark, f"{scratch}/s").count() + read_quarantine(spark, f"{scratch}/q").count()
+    assert total == expected
+    assert main(["daily", "--bronze", f"{scratch}/bronze", "--silver", f"{scratch}/s", "--quarantine",
+                 f"{scratch}/q", "--run-log", f"{scratch}/l", "--date", "2024-03-31"]) == 1
