@@ -199,23 +199,23 @@ def _salted_pairs(n: DataFrame, o: DataFrame, old_counts: DataFrame, keys, hot_k
                   buckets: int) -> DataFrame:
     """Inner pairs on ``keys`` with hot keys spread over ``buckets`` buckets.
 
-    A key is hot when it has at least ``hot_key_rows`` history rows.  There
-    are at most (history rows / hot_key_rows) such keys, so the list of them
-    is broadcast.  Old rows of a hot key get one bucket from a hash of their
+    A key is hot when it has at least ``hot_key_rows`` history rows; ``n``
+    carries that count per row as ``_n_old``.  There are at most (history
+    rows / hot_key_rows) hot keys, so their list is broadcast to flag the
+    history rows.  Old rows of a hot key get one bucket from a hash of their
     values; new rows of a hot key are replicated into every bucket; all other
     rows use bucket 0.  Every pair therefore meets exactly once.
     """
-    hot = old_counts.where(F.col("_n_old") >= hot_key_rows).select(*keys, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
-    hot_old = hot.select(*[F.col(k).alias(OLD + k) for k in keys], "_hot")
-    hot_new = hot.select(*[F.col(k).alias(NEW + k) for k in keys], "_hot")
-    o = o.join(hot_old, [OLD + k for k in keys], "left").withColumn(
+    hot = old_counts.where(F.col("_n_old") >= hot_key_rows).select(
+        *[F.col(k).alias(OLD + k) for k in keys], F.lit(True).alias("_hot"))
+    o = o.join(F.broadcast(hot), [OLD + k for k in keys], "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in o.columns]), F.lit(buckets))).otherwise(F.lit(0)),
     ).drop("_hot")
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
+    hot_new = F.coalesce(F.col("_n_old") >= hot_key_rows, F.lit(False))
+    spread = F.when(hot_new, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
         F.array(F.lit(0).cast("long")))
-    n = n.join(hot_new, [NEW + k for k in keys], "left").withColumn("_salt", F.explode(spread)).drop("_hot")
+    n = n.withColumn("_salt", F.explode(spread)).drop("_n_old")
     return n.join(o, _key_match(keys) & (n["_salt"] == o["_salt"]), "inner").drop("_salt")
 
 
@@ -238,17 +238,19 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
     # Each new row meets the best old row of its key (one per key, so no fan-out); one
     # aggregate on id then gives the newest new side, the newest paired old side and the
     # id's batch row count together.
-    with_best = new.join(old_best.drop("_n_old"), keys, "left")
+    with_best = new.join(old_best, keys, "left")
     sides = with_best.groupBy("id").agg(
         _versions(new).alias("n"), F.max("o").alias("o"), F.sum("_copies").alias("_rows")
     )
-    keyed_new = new.where(_keys_present(keys))
 
     hist = None
     if with_history:
-        n = _prefixed(keyed_new.select("id", "segmento", *TRACKED_COLUMNS), NEW)
+        salted = hot_key_rows is not None and salt_buckets > 1
+        new_cols = ["id", "segmento", *TRACKED_COLUMNS] + (["_n_old"] if salted else [])
+        n = with_best.where(_keys_present(keys)).select(*new_cols)
+        n = n.select(*[F.col(c).alias(c if c == "_n_old" else NEW + c) for c in n.columns])
         o = _prefixed(keyed_old.select("id", *TRACKED_COLUMNS), OLD)
-        if hot_key_rows is not None and salt_buckets > 1:
+        if salted:
             pairs = _salted_pairs(n, o, old_best.select(*keys, "_n_old"), keys, hot_key_rows, salt_buckets)
         else:
             pairs = n.join(o, _key_match(keys), "inner")
