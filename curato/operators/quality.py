@@ -57,8 +57,13 @@ def filter_complete(merged: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
 
 
 def filter_incomplete(merged: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
-    """The exact complement of :func:`filter_complete`, with the NULL columns listed in ``missing``."""
-    return merged.where(~_all_present(required)).withColumn("missing", _missing(required))
+    """The exact complement of :func:`filter_complete`, with the NULL columns listed in ``missing``.
+
+    The filter tests the size of ``missing`` rather than an OR of NULL tests:
+    over the merge's many aliased columns, a wide disjunction makes the
+    optimizer's constraint inference grow combinatorially.
+    """
+    return merged.withColumn("missing", _missing(required)).where(F.size("missing") > 0)
 
 
 def filter_uncastable(merged: DataFrame, column: str = "rating") -> DataFrame:

@@ -239,9 +239,14 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
     # aggregate on id then gives the newest new side, the newest paired old side and the
     # id's batch row count together.
     with_best = new.join(old_best.drop("_n_old"), keys, "left")
-    sides = with_best.groupBy("id").agg(
-        _versions(new).alias("n"), F.max("o").alias("o"), F.sum("_copies").alias("_rows")
-    )
+    # The survivor values are computed inside the aggregate, so later filters on them
+    # stay above it instead of being pushed into (and multiplied across) the merge.
+    newest, best_old = _versions(new), F.max("o")
+    survivors = []
+    for c in FLAT_SILVER_COLUMNS[1:]:
+        value = newest[c] if c == "segmento" else F.coalesce(newest[c], best_old[c])
+        survivors.append(value.alias(c))
+    sides = with_best.groupBy("id").agg(*survivors, F.sum("_copies").alias("_rows"))
     keyed_new = new.where(_keys_present(keys))
 
     hist = None
@@ -261,13 +266,7 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
 
 
 def _survivor_columns() -> list[Column]:
-    out = [F.col("id")]
-    for c in FLAT_SILVER_COLUMNS[1:]:
-        if c == "segmento":
-            out.append(F.col("n.segmento").alias("segmento"))
-        else:
-            out.append(F.coalesce(F.col("n." + c), F.col("o." + c)).alias(c))
-    return out
+    return [F.col(c) for c in FLAT_SILVER_COLUMNS]
 
 
 def survivorship_merge(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> DataFrame:
