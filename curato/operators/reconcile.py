@@ -10,16 +10,21 @@ Scale notes.  A customer with n new and m old rows makes n x m pairs; one
 key can hold a large share of the rows.  The merge therefore never joins
 whole rows on the customer key more than it must:
 
+* the batch is collapsed to distinct rows with copy counts (one scan, one
+  shuffle spread over all values);
 * the old side used for gap filling is reduced to one row per key with a
-  map-side-combined ``max`` before it meets the batch, then joined per
-  (id, key), so it fans out to nothing;
+  map-side-combined ``max`` before it meets the batch rows, so that join
+  fans out to nothing, and one aggregate on ``id`` then yields the
+  survivor values and the batch row count of each id;
 * only the pairs needed for the history are formed, from the distinct
   batch rows and the history rows, as an inner equi-join that adaptive
   execution can split when a key is skewed, and their snapshots are
   de-duplicated while they are collected (``collect_set`` combines
   map-side);
-* the three per-id results are aggregated on ``id`` and joined on it, so
-  they share one partitioning.
+* keys with at least ``HOT_KEY_ROWS`` history rows are salted in the pair
+  join (their short list is broadcast);
+* the survivor values and the history are both aggregated on ``id`` and
+  joined on it, so they share one partitioning.
 
 The three explicit join variants (full outer, broadcast, salted) return
 the same bag of pairs; the salted one spreads every key over buckets of
