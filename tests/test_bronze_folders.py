@@ -75,3 +75,18 @@ def test_command_line_daily_run(spark, scratch, sf001):
     assert total == expected
     assert main(["daily", "--bronze", f"{scratch}/bronze", "--silver", f"{scratch}/s", "--quarantine",
                  f"{scratch}/q", "--run-log", f"{scratch}/l", "--date", "2024-03-31"]) == 1
+
+
+def test_command_line_backfill(spark, scratch, sf001):
+    from curato.__main__ import main
+
+    raw = tables.raw_deliveries(spark, sf001)
+    for day in ("20240330", "20240331"):
+        write_layout(spark, raw, f"{scratch}/bronze", day=day)
+    args = ["backfill", "--bronze", f"{scratch}/bronze", "--silver", f"{scratch}/s", "--quarantine", f"{scratch}/q",
+            "--run-log", f"{scratch}/l", "--first", "20240330", "--last", "20240331"]
+    assert main(args) == 0
+    assert spark.read.json(f"{scratch}/l/kind_norm=success").count() == 2
+    # A second run finds both days reported and does nothing more.
+    assert main(args) == 0
+    assert spark.read.json(f"{scratch}/l/kind_norm=success").count() == 2
