@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curato.llm import decontaminate, mixing, quality, simhash, tokens
+from curato.llm import decontaminate, licenses, mixing, pii, quality, repeats, simhash, tokens, topk
 from curato.plans.tables import table
 from curato.sources.workspace import fresh_folder
 
@@ -21,7 +21,7 @@ LANGUAGE_SHARES = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 END_OF_DOCUMENT = 2
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """A fifth of the documents, chosen by their ids, which the classifier never learns from."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
 
@@ -69,3 +69,44 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = fresh_folder(spark, "tokens")
     tokens.write_tokens(table(spark, folder, "documents"), files, tokenizer_file(), END_OF_DOCUMENT)
     return tokens.read_tokens(spark, files, with_ids=False)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents name or hold, and where."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 50-byte passages of earlier ones, as a digest."""
+    return repeats.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document.
+
+    The counts and `base_sha256` cover what stands there undisguised; `spans`
+    lists all of it as kind:start:end.
+    """
+    found = pii.with_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[counted(kind) for kind in pii.KINDS],
+        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str, every: int = 50, k: int = 5) -> DataFrame:
+    """The k vectors most like each query vector, by inner product of components in 1/256; every 50th vector is a query."""
+    vectors = table(spark, folder, "embeddings").where(
+        "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    ).select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return topk.top_k(vectors, vectors.where(F.pmod("id", F.lit(every)) == 0), k)

@@ -41,7 +41,7 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
         return F.transform(F.filter("lines", lambda x: level(x["level"])) if level else F.col("lines"), lambda x: x["text"])
 
     return at.select(
-        "message_id", F.trim(F.array_join(lines(lambda n: n == 0), "\n")).alias("body"),
+        "message_id", F.regexp_replace(F.array_join(lines(lambda n: n == 0), "\n"), r"^\s+|\s+$", "").alias("body"),
         _key(lines()).alias("whole"), _key(lines(lambda n: n == 0)).alias("own"),
         _key(lines(lambda n: n > 0)).alias("quoted"), _key(lines(lambda n: n == 1)).alias("answered"),
     )
