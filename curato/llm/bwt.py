@@ -13,41 +13,50 @@ import numpy as np
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of `text` (read as a ring) in the order of the `depth` bytes from there, and the byte before each."""
+    """The places of `text` (read as a ring) in the order of the `depth` (an even number) bytes from there, and the byte before each."""
     n = len(text)
-    ring = np.concatenate([text, np.resize(text, depth + 8)]).astype(np.uint64)
-    word = np.zeros(n + depth, np.uint64)
-    for k in range(8):
-        word = (word << np.uint64(8)) | ring[k: k + n + depth]
-    keys = [word[at: at + n] >> np.uint64(8 * max(0, at + 8 - depth)) for at in range(0, depth, 8)]
-    order = np.lexsort(keys[::-1])
+    ring = np.concatenate([text, np.resize(text, depth + 1)]).astype(np.uint16)
+    pairs = (ring[:-1] << 8) | ring[1:]
+    order = np.arange(n, dtype=np.int32)
+    for at in range(depth - 2, -2, -2):
+        order = order[np.argsort(pairs[at: at + n][order], kind="stable")]
     return order, text[order - 1]
 
 
-def merge(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """How the rows of two transforms interleave, and the interval each merged row belongs to.
-
-    Gives for every merged row whether it comes from the second transform, and
-    the number of its interval of rows that share their first `depth` bytes.
-    """
+def merge(first: np.ndarray, second: np.ndarray, depth: int) -> np.ndarray:
+    """How the rows of two transforms interleave: for every merged row, whether it comes from the second one."""
     from_second = np.arange(len(first) + len(second)) >= len(first)
-    interval = np.zeros(len(from_second), np.int32)
     before = np.empty(len(from_second), np.uint8)
     for _ in range(depth):
         before[~from_second], before[from_second] = first, second
-        order = np.argsort(before, kind="stable")
-        from_second, symbol, old = from_second[order], before[order], interval[order]
-        interval = np.zeros(len(order), np.int32)
-        np.cumsum((symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1]), out=interval[1:])
-    return from_second, interval
+        from_second = from_second[np.argsort(before, kind="stable")]
+    return from_second
+
+
+def _common(text: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The `depth` bytes from every place of the ring, as numbers of 8 bytes each."""
+    ring = np.concatenate([text, np.resize(text, depth + 8)]).astype(np.uint64)
+    word = np.zeros(len(text) + depth, np.uint64)
+    for k in range(8):
+        word = (word << np.uint64(8)) | ring[k: k + len(word)]
+    return [word[at: at + len(text)] >> np.uint64(8 * max(0, at + 8 - depth)) for at in range(0, depth, 8)]
 
 
 def repeated_intervals(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every place of the two texts, the number of the class of places that continue with the same `depth` bytes."""
+    """For every place of the two texts, the number of the class of places that continue with the same `depth` bytes.
+
+    `depth` is an even number.  A class is an interval of merged rows whose common prefixes are long enough.
+    """
     if not len(first) or not len(second):
         raise ValueError("both texts must have bytes")
     (order_a, bwt_a), (order_b, bwt_b) = transform(first, depth), transform(second, depth)
-    from_second, interval = merge(bwt_a, bwt_b, depth)
-    a, b = np.empty(len(first), np.int32), np.empty(len(second), np.int32)
-    a[order_a], b[order_b] = interval[~from_second], interval[from_second]
-    return a, b
+    from_second = merge(bwt_a, bwt_b, depth)
+    row = np.empty(len(from_second), np.int64)
+    row[~from_second], row[from_second] = order_a, order_b + len(first)
+    new = np.zeros(len(row), bool)
+    for words in zip(_common(first, depth), _common(second, depth)):
+        word = np.concatenate(words)[row]
+        new[1:] |= word[1:] != word[:-1]
+    number = np.empty(len(row), np.int64)
+    number[row] = np.cumsum(new)
+    return number[: len(first)], number[len(first):]

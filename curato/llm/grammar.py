@@ -41,7 +41,7 @@ def _frequent_pairs(pairs: np.ndarray, least: int, most: int) -> np.ndarray:
     return ordered[cuts[often]]
 
 
-def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int, rounds: int = 4, least: int = 16) -> Grammar:
+def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int, rounds: int = 3, least: int = 16) -> Grammar:
     """Compress the sequences that lie one after the other in `ids` and begin at `starts` (which ends with len(ids)).
 
     Pairs never reach from one sequence into the next.  Symbols are 16-bit

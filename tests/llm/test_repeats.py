@@ -37,9 +37,9 @@ def test_merged_transforms_group_equal_strings():
     rng = np.random.default_rng(3)
     a, b = rng.integers(97, 99, 300, np.uint8), rng.integers(97, 99, 211, np.uint8)
     classes: dict[bytes, set[int]] = {}
-    for text, found in zip((a, b), repeated_intervals(a, b, 9)):
+    for text, found in zip((a, b), repeated_intervals(a, b, 10)):
         for i, c in enumerate(found):
-            classes.setdefault(np.resize(np.roll(text, -i), 9).tobytes(), set()).add(int(c))
+            classes.setdefault(np.resize(np.roll(text, -i), 10).tobytes(), set()).add(int(c))
     assert all(len(c) == 1 for c in classes.values())
     assert len(set.union(*classes.values())) == len(classes)
 
