@@ -1,9 +1,9 @@
 """Merge Burrows-Wheeler transforms and find what their texts repeat, without sorting the suffixes of both texts anew.
 
 The transform of a text lists, in the order of its suffixes, the byte before
-each.  Two transforms are merged by refining how their rows interleave: sorting
-the rows of one round by their byte, ties kept, puts them in the order of one
-more leading byte.  After `depth` rounds, rows with the same first `depth` bytes
+each; here it is the two bytes before each, which halves the rounds.  Two
+transforms are merged by refining how their rows interleave: sorting the rows of
+one round by their bytes, ties kept, puts them in the order of two more leading bytes.  After `depth` rounds, rows with the same first `depth` bytes
 form an interval, whichever text they come from.
 """
 
@@ -13,22 +13,22 @@ import numpy as np
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of `text` (read as a ring) in the order of the `depth` (an even number) bytes from there, and the byte before each."""
+    """The places of `text` (read as a ring) in the order of the `depth` (an even number) bytes from there, and the two bytes before each."""
     n = len(text)
     ring = np.concatenate([text, np.resize(text, depth + 1)]).astype(np.uint16)
     pairs = (ring[:-1] << 8) | ring[1:]
     order = np.arange(n, dtype=np.int32)
     for at in range(depth - 2, -2, -2):
         order = order[np.argsort(pairs[at: at + n][order], kind="stable")]
-    return order, text[order - 1]
+    return order, pairs[order - 2 + n * (order < 2)]
 
 
 def merge(first: np.ndarray, second: np.ndarray, depth: int) -> np.ndarray:
     """How the rows of two transforms interleave: for every merged row, whether it comes from the second one."""
     from_second = np.arange(len(first) + len(second)) >= len(first)
-    before = np.empty(len(from_second), np.uint8)
-    for _ in range(depth):
-        before[~from_second], before[from_second] = first, second
+    before = np.empty(len(from_second), np.uint16)
+    for _ in range(depth // 2):
+        before[np.flatnonzero(~from_second)], before[np.flatnonzero(from_second)] = first, second
         from_second = from_second[np.argsort(before, kind="stable")]
     return from_second
 
