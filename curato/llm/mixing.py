@@ -75,7 +75,7 @@ def fit_rates(
     smallest at which no domain has to give up tokens.  Distances are weighted by
     the inverse of the domains' overlap, which makes one step of length 1 exact
     wherever no rate meets its bound.  Ends when every domain is within
-    `tolerance` of its target, or when a round no longer brings it nearer.
+    `tolerance` of its target, or when a round brings it less than 2% nearer.
     """
     size = len(targets)
     p = [F.col(f"p{k}") for k in range(size)]
@@ -90,7 +90,7 @@ def fit_rates(
         now = state.agg(*[F.coalesce(F.sum(F.col("rate") * F.col("tokens") * q), F.lit(0.0)) for q in p]).first()
         missing = wanted - np.array(now, float)
         far = float(np.abs(missing).max() / max(wanted.sum(), 1.0))
-        if far <= tolerance or far >= before * 0.999:
+        if far <= tolerance or far >= before * 0.98:
             break
         before = far
         move = step @ missing
