@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         else:
             s.add_argument("--first", required=True)
             s.add_argument("--last", required=True)
+            s.add_argument("--progress", help="folder where this backfill notes its finished days, to resume after a stop")
     s = sub.add_parser("stream")
     s.add_argument("--source", required=True, help="folder where raw Parquet files arrive")
     s.add_argument("--work", required=True, help="root for silver, quarantine, run log and progress")
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
             if result.preview is not None:
                 result.preview.show(truncate=60)
         else:
-            run_backfill(spark, cfg, args.first, args.last)
+            run_backfill(spark, cfg, args.first, args.last, args.progress)
         return 0
     except Exception as exc:
         print(f"curation failed: {exc}", file=sys.stderr)

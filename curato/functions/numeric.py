@@ -33,8 +33,10 @@ def lenient_int(col: Column | str) -> Column:
 
 
 def rating_text(col: Column | str) -> Column:
-    """A double rating as decimal text: '5.0', '4.7', 'NaN'; NULL stays NULL."""
-    return _c(col).cast("string")
+    """A double rating as decimal text, never with an exponent: '5.0', '4.7', '0.0005', 'NaN'; NULL stays NULL."""
+    text = _c(col).cast("string")
+    plain = F.regexp_replace(_c(col).try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def is_decimal_numeral(col: Column | str) -> Column:

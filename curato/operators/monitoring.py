@@ -16,12 +16,6 @@ from curato.operators.reconcile import changed_columns
 from curato.schemas import REQUIRED_COLUMNS, SNAPSHOT_FIELDS, TRACKED_COLUMNS
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows; otherwise leave it to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def app_rating_daily(silver: DataFrame) -> DataFrame:
     r = lenient_int("rating")
     return silver.groupBy("app", "segmento", "odate").agg(
@@ -198,12 +192,13 @@ def approx_distinct_customers(raw: DataFrame, lg_k: int = 14) -> DataFrame:
 
     HLL sketches (lg_k=14, about 0.8% standard error) are built map-side
     and merged, so only one small sketch per group crosses the shuffle;
-    small groups are held exactly by the sketch's coupon lists.
+    small groups are held exactly by the sketch's coupon lists.  Sketches skip
+    empty text, so keys carry a prefix.
     """
     rows = raw.select(path_app("file_path").alias("app"), F.substring("odate", 1, 6).alias("month"), "cpf")
     return rows.groupBy("app", "month").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("cpf", lg_k)).cast("double").alias("est_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("cpf "), "cpf"), lg_k)).cast("double").alias("est_customers"),
     )
 
 
@@ -227,12 +222,11 @@ def heavy_customers(raw: DataFrame, threshold: float = 0.0075) -> DataFrame:
     """Per load day, the cpf keys holding at least ``threshold`` of the day's keyed rows.
 
     Counts per (odate, cpf) are combined map-side, so the hot key is one
-    row per task before the shuffle; day totals are one row per day and
-    are broadcast only after their row count is checked.
+    row per task before the shuffle; day totals are sums of those counts.
     """
     keyed = raw.where(F.col("cpf").isNotNull()).select("odate", "cpf")
     counts = keyed.groupBy("odate", "cpf").agg(F.count(F.lit(1)).alias("k"))
-    totals = broadcast_if_small(keyed.groupBy("odate").agg(F.count(F.lit(1)).alias("total")))
+    totals = counts.groupBy("odate").agg(F.sum("k").alias("total"))
     shares = counts.join(totals, "odate").select(
         "odate", "cpf", (F.col("k") / F.col("total")).alias("est_share")
     ).where(F.col("est_share") >= threshold)

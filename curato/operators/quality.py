@@ -21,6 +21,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -212,30 +213,18 @@ def _null_id_rows(rows: DataFrame, copies: str | None = None) -> DataFrame:
     )
 
 
-def flag_rows(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject",
-              required=REQUIRED_COLUMNS) -> DataFrame:
-    """Merged rows plus NULL-id batch rows, with ``reject_reasons``, ``valid`` and two helper flags.
-
-    ``_dup`` marks ids duplicated in the batch; ``_merged`` marks rows that
-    come from the merge (the checks look at those only).  See
-    :func:`curate` for the form that reads the batch once.
-    """
-    dup_ids = duplicate_keys(batch).select("id", F.lit(True).alias("_dup"))
-    from_merge = merged.join(dup_ids, "id", "left").select(
-        *SILVER_COLUMNS, F.coalesce(F.col("_dup"), F.lit(False)).alias("_dup"), F.lit(True).alias("_merged")
-    )
-    return _with_reasons(from_merge.unionByName(_null_id_rows(batch)), on_duplicate, required)
-
-
 def curate(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject", keys=("cpf",),
            required=REQUIRED_COLUMNS, **merge_options) -> DataFrame:
-    """Merge a standardised batch with history and flag every row, reading the batch once.
+    """Merge a standardised batch with history and flag every row.
+
+    Adds ``reject_reasons``, ``valid`` and two helper flags: ``_dup`` marks ids
+    duplicated in the batch, ``_merged`` rows that come from the merge (the
+    checks look at those only).
 
     The batch is collapsed to distinct rows with copy counts; the merge, the
     duplicate test (an id with two or more batch rows) and the NULL-id rows
     (restored to their multiplicity) all come from that one aggregate.
-    Same rows as :func:`flag_rows` over :func:`merge_with_history`;
-    ``merge_options`` (hot-key salting) pass through to the merge.
+    ``merge_options`` (salting) pass through to the merge.
     """
     from curato.operators.reconcile import collapse_copies, merge_with_history
 
@@ -271,7 +260,7 @@ def summary_columns(critical=CRITICAL_COLUMNS) -> list[Column]:
 
 
 def run_summary(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
-    """One aggregate row over :func:`flag_rows` output with everything a run reports.
+    """One aggregate row over :func:`curate` output with everything a run reports.
 
     Valid and invalid counts, duplicated ids, NULLs per critical column and
     uncastable ratings of the merged rows, and the sorted distinct segments
@@ -286,17 +275,17 @@ def check_structs() -> list[Column]:
 
 
 def checks_of(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
-    """The three check rows of a run from one aggregate over :func:`flag_rows` output."""
+    """The three check rows of a run from one aggregate over :func:`curate` output."""
     summary = run_summary(flagged, critical)
     return summary.select(F.explode(F.array(*check_structs())).alias("c")).select("c.*")
 
 
-def validate_and_split(merged: DataFrame, batch: DataFrame, on_duplicate: str = "reject") -> Validation:
-    """Flag a day's merged reviews and compute its three checks; a failed check never stops the run.
+def validate_and_split(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject") -> Validation:
+    """Flag a day's merged reviews and compute its three checks from the same persisted rows.
 
-    With ``on_duplicate='collapse'`` a duplicated id is published as its
-    single merged row, while the duplicate check still reports it.
+    A failed check never stops the run.  With ``on_duplicate='collapse'`` a
+    duplicated id is published as its single merged row, while the duplicate
+    check still reports it.
     """
-    flagged = flag_rows(merged, batch, on_duplicate)
-    rows = flagged.drop("_dup", "_merged")
-    return Validation(rows, checks_of(flagged))
+    flagged = curate(batch, history, on_duplicate).persist(StorageLevel.MEMORY_AND_DISK)
+    return Validation(flagged.drop("_dup", "_merged"), checks_of(flagged))

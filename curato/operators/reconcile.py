@@ -21,8 +21,7 @@ whole rows on the customer key more than it must:
   execution can split when a key is skewed, and their snapshots are
   de-duplicated while they are collected (``collect_set`` combines
   map-side);
-* keys with at least ``HOT_KEY_ROWS`` history rows are salted in the pair
-  join (their short list is broadcast);
+* of the history, only rows whose key the batch holds are looked at;
 * the survivor values and the history are both aggregated on ``id`` and
   joined on it, so they share one partitioning.
 
@@ -84,10 +83,12 @@ def _pairs_plus_unpaired(pairs: DataFrame, n: DataFrame, o: DataFrame, keys) ->
 def reconcile_join(new: DataFrame, old: DataFrame, keys=("cpf",)) -> DataFrame:
     """Full outer many-to-many match on ``keys``; columns prefixed ``new_`` and ``old_``.
 
-    NULL keys never match, so such rows always come out unpaired.
+    NULL keys never match, so such rows always come out unpaired.  The pairs
+    are an inner join, which adaptive execution can split at a hot key; a full
+    outer join it cannot.
     """
     n, o = _prefixed(new, NEW), _prefixed(old, OLD)
-    return n.join(o, _key_match(keys), "full")
+    return _pairs_plus_unpaired(n.join(o, _key_match(keys), "inner"), n, o, keys)
 
 
 def reconcile_join_broadcast(new: DataFrame, old: DataFrame, keys=("cpf",), max_mib: float = 50.0) -> DataFrame:
@@ -110,6 +111,13 @@ def reconcile_join_broadcast(new: DataFrame, old: DataFrame, keys=("cpf",), max_
     return left.unionByName(old_only.select(*left.columns))
 
 
+def _salted_pairs(n: DataFrame, o: DataFrame, keys, buckets: int) -> DataFrame:
+    """Inner pairs on ``keys``, each formed in the bucket of its history row."""
+    salted_old = o.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in o.columns]), F.lit(buckets)))
+    spread_new = n.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return spread_new.join(salted_old, _key_match(keys) & (spread_new["_salt"] == salted_old["_salt"]), "inner").drop("_salt")
+
+
 def reconcile_join_salted(new: DataFrame, old: DataFrame, keys=("cpf",), buckets: int = 10) -> DataFrame:
     """The :func:`reconcile_join` bag with every key spread over ``buckets`` salt buckets.
 
@@ -123,12 +131,7 @@ def reconcile_join_salted(new: DataFrame, old: DataFrame, keys=("cpf",), buckets
     if buckets < 1:
         raise ValueError("buckets must be at least 1")
     n, o = _prefixed(new, NEW), _prefixed(old, OLD)
-    salted_old = o.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in o.columns]), F.lit(buckets)))
-    spread_new = n.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    pairs = spread_new.join(
-        salted_old, _key_match(keys) & (spread_new["_salt"] == salted_old["_salt"]), "inner"
-    ).drop("_salt")
-    return _pairs_plus_unpaired(pairs, n, o, keys)
+    return _pairs_plus_unpaired(_salted_pairs(n, o, keys, buckets), n, o, keys)
 
 
 def change_conditions(tracked=TRACKED_COLUMNS, new: str = NEW, old: str = OLD) -> dict[str, Column]:
@@ -195,55 +198,29 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return _flat(rows).groupBy(*FLAT_SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-# Keys with at least this many history rows are spread over salt buckets in the merge.
-HOT_KEY_ROWS = 1_000_000
-SALT_BUCKETS = 16
-
-
-def _salted_pairs(n: DataFrame, o: DataFrame, old_counts: DataFrame, keys, hot_key_rows: int,
-                  buckets: int) -> DataFrame:
-    """Inner pairs on ``keys`` with hot keys spread over ``buckets`` buckets.
-
-    A key is hot when it has at least ``hot_key_rows`` history rows.  There
-    are at most (history rows / hot_key_rows) such keys, so the list of them
-    is broadcast.  Old rows of a hot key get one bucket from a hash of their
-    values; new rows of a hot key are replicated into every bucket; all other
-    rows use bucket 0.  Every pair therefore meets exactly once.
-    """
-    hot = old_counts.where(F.col("_n_old") >= hot_key_rows).select(*keys, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
-    hot_old = hot.select(*[F.col(k).alias(OLD + k) for k in keys], "_hot")
-    hot_new = hot.select(*[F.col(k).alias(NEW + k) for k in keys], "_hot")
-    o = o.join(hot_old, [OLD + k for k in keys], "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in o.columns]), F.lit(buckets))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long")))
-    n = n.join(hot_new, [NEW + k for k in keys], "left").withColumn("_salt", F.explode(spread)).drop("_hot")
-    return n.join(o, _key_match(keys) & (n["_salt"] == o["_salt"]), "inner").drop("_salt")
-
-
 def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_history: bool = True,
-                new_rows: DataFrame | None = None, hot_key_rows: int | None = HOT_KEY_ROWS,
-                salt_buckets: int = SALT_BUCKETS):
+                new_rows: DataFrame | None = None, salt_buckets: int = 1):
     """The per-id pieces of the merge: (newest new side ``n``, newest paired old side ``o``, row count), history.
 
     ``new_rows`` may pass the batch already collapsed by :func:`collapse_copies`.
-    Keys with at least ``hot_key_rows`` history rows are salted over
-    ``salt_buckets`` buckets when the pairs are formed (``None`` turns it off).
+    With ``salt_buckets`` above 1 every key's pairs are spread over so many
+    buckets: history rows get one from a hash of their values, batch rows are
+    replicated into all.  Otherwise splitting a hot key is left to adaptive execution.
     """
     keys = list(keys)
     collapsed = new_rows if new_rows is not None else collapse_copies(batch)
     new = collapsed.where(F.col("id").isNotNull())
     old = _flat(history)
 
-    keyed_old = old.where(_keys_present(keys))
-    old_best = keyed_old.groupBy(*keys).agg(_versions(old).alias("o"), F.count(F.lit(1)).alias("_n_old"))
+    keyed_new, keyless_new = new.where(_keys_present(keys)), new.where(~_keys_present(keys))
+    # History of other customers is left out before it is aggregated or sorted.
+    keyed_old = old.join(keyed_new.select(*keys).distinct(), keys, "left_semi")
+    old_best = keyed_old.groupBy(*keys).agg(_versions(old).alias("o"))
     # Each new row meets the best old row of its key (one per key, so no fan-out); one
     # aggregate on id then gives the newest new side, the newest paired old side and the
     # id's batch row count together.
-    with_best = new.join(old_best.drop("_n_old"), keys, "left")
+    with_best = keyed_new.join(old_best, keys, "left")
+    with_best = with_best.unionByName(keyless_new.withColumn("o", F.lit(None).cast(old_best.schema["o"].dataType)))
     # The survivor values are computed inside the aggregate, so later filters on them
     # stay above it instead of being pushed into (and multiplied across) the merge.
     newest, best_old = _versions(new), F.max("o")
@@ -252,16 +229,12 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
         value = newest[c] if c == "segmento" else F.coalesce(newest[c], best_old[c])
         survivors.append(value.alias(c))
     sides = with_best.groupBy("id").agg(*survivors, F.sum("_copies").alias("_rows"))
-    keyed_new = new.where(_keys_present(keys))
 
     hist = None
     if with_history:
         n = _prefixed(keyed_new.select("id", "segmento", *TRACKED_COLUMNS), NEW)
         o = _prefixed(keyed_old.select("id", *TRACKED_COLUMNS), OLD)
-        if hot_key_rows is not None and salt_buckets > 1:
-            pairs = _salted_pairs(n, o, old_best.select(*keys, "_n_old"), keys, hot_key_rows, salt_buckets)
-        else:
-            pairs = n.join(o, _key_match(keys), "inner")
+        pairs = _salted_pairs(n, o, keys, salt_buckets) if salt_buckets > 1 else n.join(o, _key_match(keys), "inner")
         hist = (
             pairs.where(any_change())
             .groupBy(F.col(NEW + "id").alias("id"))
@@ -281,8 +254,7 @@ def survivorship_merge(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> D
 
 
 def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",), new_rows: DataFrame | None = None,
-                       with_row_counts: bool = False, hot_key_rows: int | None = HOT_KEY_ROWS,
-                       salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                       with_row_counts: bool = False, salt_buckets: int = 1) -> DataFrame:
     """The twelve silver columns for each distinct non-NULL id of the standardised batch.
 
     ``history`` holds earlier silver rows (an ``odate`` column is ignored).
@@ -290,8 +262,7 @@ def merge_with_history(batch: DataFrame, history: DataFrame, keys=("cpf",), new_
     :func:`merge_keep_unmatched` to carry them.  ``with_row_counts`` adds
     ``_rows``, the number of batch rows of each id.
     """
-    sides, hist = merge_parts(batch, history, keys, new_rows=new_rows, hot_key_rows=hot_key_rows,
-                              salt_buckets=salt_buckets)
+    sides, hist = merge_parts(batch, history, keys, new_rows=new_rows, salt_buckets=salt_buckets)
     empty = F.array().cast(HISTORY_TYPE)
     extra = [F.col("_rows")] if with_row_counts else []
     return (
@@ -309,7 +280,7 @@ def collect_history(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> Data
 def merge_keep_unmatched(batch: DataFrame, history: DataFrame, keys=("cpf",)) -> DataFrame:
     """:func:`merge_with_history` plus the latest version of each earlier review nobody touched.
 
-    An old id is carried when none of its rows' keys met a new row (a batch
+    An old id is carried when the key of any of its rows met no new row (a batch
     row with an id) and the batch does not hold the id itself.  The carried row is the id's old row
     with the greatest ``odate``, then timestamp, then the other columns;
     values as stored except that a NULL history becomes [].

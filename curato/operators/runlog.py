@@ -34,20 +34,30 @@ def validate_run_log_docs(docs: DataFrame) -> DataFrame:
         F.when(~kind.isin(SUCCESS, FAIL), F.lit("bad_kind"))
         .when((kind == FAIL) & empty("error"), F.lit("missing_error"))
         .when((kind == SUCCESS) & empty("body"), F.lit("missing_body"))
-        .when((kind == SUCCESS) & F.try_parse_json("body").isNull(), F.lit("bad_json"))
+        .when((kind == SUCCESS) & ~is_json("body"), F.lit("bad_json"))
     )
     return docs.withColumn("kind_norm", kind).withColumn("reason", reason).withColumn(
         "accepted", F.col("reason").isNull()
     )
 
 
+def is_json(column: str) -> Column:
+    """Whether the whole text is one JSON value.
+
+    Parsers stop at the end of the first value; between brackets, text behind
+    it breaks the list or makes it longer.
+    """
+    listed = F.from_json(F.concat(F.lit("["), column, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(listed) == 1, F.lit(False))
+
+
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def decode_run_logs(docs: DataFrame) -> DataFrame:
     """Success documents with their report fields as columns and a ``parse_ok`` flag."""
-    v = F.try_parse_json("body")
+    v = F.when(is_json("body"), F.try_parse_json("body"))
     rows = docs.where(_kind() == SUCCESS).select("doc_id", "run_id", "logged_at", v.alias("v"))
     ok = _is_object(F.col("v"))
     get = lambda path, t: F.when(ok, F.try_variant_get("v", path, t))

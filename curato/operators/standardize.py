@@ -40,7 +40,9 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     exprs = []
     for f in schema.fields:
         if isinstance(f.dataType, T.IntegerType):
-            exprs.append(lenient_int(F.col(f.name).cast("string")).alias(f.name))
+            is_double = isinstance(df.schema[f.name].dataType, T.DoubleType)
+            text = rating_text(f.name) if is_double else F.col(f.name).cast("string")
+            exprs.append(lenient_int(text).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
             exprs.append(F.col(f.name).cast("string").alias(f.name))
         else:

@@ -2,9 +2,9 @@
 
 Two layouts are supported:
 
-* the bronze folder layout ``<root>/<app>_<segment>/odate=<yyyyMMdd>/``,
-  read one load day and one segment at a time with a glob, so only that
-  day's files are listed and read;
+* the bronze folder layout ``<root>/<app folder>/odate=<yyyyMMdd>/``,
+  read one load day at a time with a glob, so only that day's files are
+  listed and read;
 * a delivery log: one table of raw rows with ``odate`` and ``file_path``
   columns, filtered on ``odate`` (the filter reaches the Parquet scan).
 
@@ -20,13 +20,11 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curato.functions.paths import path_app, path_folder, path_segment
 from curato.schemas import RAW_COLUMNS, RAW_SCHEMA, RAW_WITH_PATH_SCHEMA
 
-SEGMENTS = ("pf", "pj")
-
-
 def _in_segment(segment: str) -> Column:
     return path_folder(F.col("file_path")).endswith("_" + segment)
 
@@ -36,16 +34,16 @@ def scan_daily_partition(raw: DataFrame, day: str, segment: str) -> DataFrame:
     return raw.where((F.col("odate") == day) & _in_segment(segment)).select(*RAW_COLUMNS, "file_path")
 
 
-def read_segment_day(spark: SparkSession, root: str, day: str, segment: str) -> tuple[DataFrame, bool]:
-    """Read ``<root>/*_<segment>/odate=<day>`` from the folder layout.
+def read_segment_day(spark: SparkSession, root: str, day: str, segment: str | None = None) -> tuple[DataFrame, bool]:
+    """Read ``<root>/*_<segment>/odate=<day>`` from the folder layout, or every app folder's day without a segment.
 
     Returns ``(rows, found)``.  Only a missing path counts as "no data": the
     result is then an empty table with the raw schema.  A folder that exists
     but cannot be read, or whose columns differ from the raw schema, raises.
     """
-    pattern = f"{root.rstrip('/')}/*_{segment}/odate={day}"
+    pattern = f"{root.rstrip('/')}/*{'_' + segment if segment else ''}/odate={day}"
     try:
-        found = spark.read.parquet(pattern)
+        found = spark.read.option("mergeSchema", True).parquet(pattern)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], RAW_WITH_PATH_SCHEMA), False
@@ -64,11 +62,13 @@ def scan_optional(raw: DataFrame, day: str, segment: str) -> DataFrame:
     """A segment's load day from a delivery log with a ``found`` flag.
 
     A day or segment without rows yields an empty table with the same
-    columns; a log that lacks a raw column is an error.
+    columns; a log whose columns or types differ from the raw schema is an error.
     """
-    missing = [c for c in RAW_COLUMNS + ["file_path", "odate"] if c not in raw.columns]
-    if missing:
-        raise ValueError(f"delivery log lacks columns {missing}")
+    declared = {f.name: f.dataType for f in RAW_WITH_PATH_SCHEMA.fields} | {"odate": T.StringType()}
+    found = {f.name: f.dataType for f in raw.schema.fields}
+    if found != declared:
+        wrong = sorted(c for c in declared.keys() | found.keys() if declared.get(c) != found.get(c))
+        raise ValueError(f"delivery log differs from the raw schema in columns {wrong}")
     return scan_daily_partition(raw, day, segment).withColumn("found", F.lit(True))
 
 
@@ -92,17 +92,15 @@ def with_lineage(rows: DataFrame) -> DataFrame:
     )
 
 
-def bronze_day_from_log(raw: DataFrame, day: str, segments=SEGMENTS) -> DataFrame:
-    """One load day of every listed segment from a delivery log, with lineage.
+def bronze_day_from_log(raw: DataFrame, day: str) -> DataFrame:
+    """Every row of one load day from a delivery log, with lineage.
 
-    One filtered scan serves all segments: the day filter is pushed to the
-    Parquet reader and the segment test runs on the path of each row.
+    Rows from folders without a segment suffix, or from outside any app
+    folder, have the segment ''.  The day filter is pushed to the Parquet reader.
     """
-    wanted = reduce(lambda a, b: a | b, [_in_segment(s) for s in segments])
-    return with_lineage(raw.where((F.col("odate") == day) & wanted).select(*RAW_COLUMNS, "file_path"))
+    return with_lineage(raw.where(F.col("odate") == day).select(*RAW_COLUMNS, "file_path"))
 
 
-def bronze_day_from_folders(spark: SparkSession, root: str, day: str, segments=SEGMENTS) -> DataFrame:
-    """One load day from the bronze folder layout: each segment read if present, united by name."""
-    frames = [read_segment_day(spark, root, day, s)[0] for s in segments]
-    return with_lineage(union_segments(frames))
+def bronze_day_from_folders(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """One load day of every app folder of the bronze layout; an empty table if no folder has the day."""
+    return with_lineage(read_segment_day(spark, root, day)[0])

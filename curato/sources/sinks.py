@@ -8,9 +8,13 @@ day, and writing the same rows again changes nothing.  Write errors raise.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from curato.operators.standardize import conform_schema
 from curato.schemas import QUARANTINE_SCHEMA, SILVER_COLUMNS
 
 COMPRESSION = "snappy"
@@ -21,11 +25,10 @@ def partition_path(root: str, day: str) -> str:
 
 
 def conform_columns(df: DataFrame, columns: list[str], schema=None) -> DataFrame:
-    """Select ``columns`` in order, casting to ``schema``'s types when given."""
+    """Select ``columns`` in order, as ``schema`` types them when given; unreadable numbers become NULL."""
     if schema is None:
         return df.select(*columns)
-    types = {f.name: f.dataType for f in schema.fields}
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
+    return conform_schema(df, T.StructType([schema[c] for c in columns]))
 
 
 def write_daily_partition(
@@ -54,11 +57,15 @@ def write_split_outputs(flagged: DataFrame, silver_root: str, quarantine_root: s
     """
     valid = F.size("reject_reasons") == 0
     source = flagged.observe(observation, *observed_columns) if observation is not None else flagged
-    write_daily_partition(source.where(valid), silver_root, day, SILVER_COLUMNS)
-    write_daily_partition(
-        flagged.where(~valid), quarantine_root, day, SILVER_COLUMNS + ["reject_reasons"],
-        schema=QUARANTINE_SCHEMA,
-    )
+    # The two writes are jobs of their own and run side by side.
+    with ThreadPoolExecutor(2) as pool:
+        writes = [
+            pool.submit(write_daily_partition, source.where(valid), silver_root, day, SILVER_COLUMNS),
+            pool.submit(write_daily_partition, flagged.where(~valid), quarantine_root, day,
+                        SILVER_COLUMNS + ["reject_reasons"], QUARANTINE_SCHEMA),
+        ]
+        for write in writes:
+            write.result()
 
 
 def append_run_log(docs: DataFrame, root: str, kind_column: str = "kind_norm") -> None:

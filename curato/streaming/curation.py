@@ -59,15 +59,14 @@ class StreamingCuration:
     def done_days(self, spark: SparkSession, batch_id: int) -> set[str]:
         """Days already curated for this batch (a short list of labels)."""
         try:
-            marks = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_root)
+            marks = spark.read.schema(PROGRESS_SCHEMA).json(self.progress_root)
         except Exception:
             return set()
         return {r["day"] for r in marks.where(F.col("batch") == batch_id).select("day").distinct().collect()}
 
     def mark(self, spark: SparkSession, batch_id: int, day: str) -> None:
-        spark.createDataFrame([(batch_id, day)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
-            f"{self.progress_root}/batch={batch_id}/day={day}"
-        )
+        mark = spark.sql("SELECT 1 AS one").select(F.lit(batch_id).alias("batch"), F.lit(day).alias("day"))
+        mark.write.mode("append").json(self.progress_root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

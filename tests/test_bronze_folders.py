@@ -87,6 +87,8 @@ def test_command_line_backfill(spark, scratch, sf001):
             "--run-log", f"{scratch}/l", "--first", "20240330", "--last", "20240331"]
     assert main(args) == 0
     assert spark.read.json(f"{scratch}/l/kind_norm=success").count() == 2
-    # A second run finds both days reported and does nothing more.
-    assert main(args) == 0
-    assert spark.read.json(f"{scratch}/l/kind_norm=success").count() == 2
+    # A second backfill curates both days again; one that resumes finds nothing left to do.
+    assert main(args + ["--progress", f"{scratch}/p"]) == 0
+    assert spark.read.json(f"{scratch}/l/kind_norm=success").count() == 4
+    assert main(args + ["--progress", f"{scratch}/p"]) == 0
+    assert spark.read.json(f"{scratch}/l/kind_norm=success").count() == 4

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from curato.operators.quality import checks_of, flag_rows
+from curato.operators.quality import checks_of, curate
 from curato.operators.reconcile import merge_keep_unmatched, merge_with_history, survivorship_merge
 from curato.operators.reporting import check_tally, run_report, validity_counts
 from curato.operators.quality import run_summary
@@ -26,7 +26,7 @@ def test_edge_cases(spark):
     assert merged["e"].historical_data[0].segmento == "pf"
     assert merged["g"].rating == "2.0" and merged["g"].timestamp.endswith("11:00:00.000000")
 
-    flagged = flag_rows(merge_with_history(batch, history), batch).cache()
+    flagged = curate(batch, history).cache()
     reasons = {r.id: r.reject_reasons for r in flagged.collect()}
     assert reasons == {"a": [], "b": [], "d": [], "e": [], "h": [], "f": ["incomplete"], "g": ["duplicate"],
                        "i": ["incomplete"]}
@@ -47,7 +47,7 @@ def test_edge_cases(spark):
 def test_null_id_rows_are_rejected_and_kept_whole(spark):
     batch = batch_df(spark, [batch_row(None, "c_n"), batch_row(None, "c_n", comment="OUTRO"), batch_row("x", "c_x")])
     history = history_df(spark, [])
-    flagged = flag_rows(merge_with_history(batch, history), batch).collect()
+    flagged = curate(batch, history).collect()
     assert sorted((r.id or "", tuple(r.reject_reasons)) for r in flagged) == [
         ("", ("null_id",)), ("", ("null_id",)), ("x", ())]
 
@@ -55,7 +55,7 @@ def test_null_id_rows_are_rejected_and_kept_whole(spark):
 def test_collapse_duplicates_publishes_latest_resend(spark):
     batch = batch_df(spark, [batch_row("g", "c_g", rating="4.0"),
                              batch_row("g", "c_g", rating="2.0", timestamp="2024-01-02T11:00:00.000000")])
-    flagged = flag_rows(merge_with_history(batch, history_df(spark, [])), batch, "collapse")
+    flagged = curate(batch, history_df(spark, []), "collapse")
     rows = flagged.collect()
     assert [(r.id, r.rating, r.reject_reasons) for r in rows] == [("g", "2.0", [])]
     dup = {r.check: r.code for r in checks_of(flagged).collect()}["duplicate_check"]
@@ -106,7 +106,7 @@ def test_hot_key_salting_gives_the_same_merge(spark):
                                  for i in range(50)] + [history_row("x", "COLD", comment="Z")])
     batch = batch_df(spark, [batch_row(f"n{i}", "HOT", comment=f"C{i}") for i in range(5)]
                      + [batch_row("c", "COLD"), batch_row("q", None)])
-    plain = sorted(map(repr, merge_with_history(batch, history, hot_key_rows=None).collect()))
+    plain = sorted(map(repr, merge_with_history(batch, history).collect()))
     for buckets in (2, 5):
-        salted = merge_with_history(batch, history, hot_key_rows=10, salt_buckets=buckets)
+        salted = merge_with_history(batch, history, salt_buckets=buckets)
         assert sorted(map(repr, salted.collect())) == plain

@@ -83,12 +83,49 @@ def test_backfill_resumes_with_same_result(spark, scratch, sf0001):
     seed = tables.silver_snapshots(spark, sf0001).where(F.col("odate") < "20240329")
     whole = rows_of(run_backfill(spark, config(spark, f"{scratch}/a", raw, seed), "20240329", "20240331"))
     cfg = config(spark, f"{scratch}/b", raw, seed)
-    run_backfill(spark, cfg, "20240329", "20240330")
-    resumed = rows_of(run_backfill(spark, cfg, "20240329", "20240331"))
+    progress = f"{scratch}/progress"
+    run_backfill(spark, cfg, "20240329", "20240330", progress)
+    resumed = rows_of(run_backfill(spark, cfg, "20240329", "20240331", progress))
     assert resumed == whole
     assert spark.read.json(f"{cfg.run_log_root}/kind_norm=success").count() == 3
 
 
+def test_backfill_redoes_days_that_daily_runs_published(spark, scratch, sf0001):
+    raw = tables.raw_deliveries(spark, sf0001)
+    clean = rows_of(run_backfill(spark, config(spark, f"{scratch}/a", raw), "20240330", "20240331"))
+    cfg = config(spark, f"{scratch}/b", raw)
+    run_daily_curation(spark, cfg, "20240331")
+    assert rows_of(run_backfill(spark, cfg, "20240330", "20240331")) == clean
+
+
+def test_rows_outside_segment_folders_are_kept(spark, scratch):
+    # Invented rows from a folder without a suffix and from outside any load-day folder.
+    rows = [(f"x{i}", "9", f"c{i}", "30", "iOS", "17.0", "BR", "1.0", 5.0, 0, "2024-01-02T10:00:00", "BOM", "20240102", path)
+            for i, path in enumerate(["/b/ouvidoria/odate=20240102/p.parquet", "/b/p.parquet", "/b/shop_pf/odate=20240102/p.parquet"])]
+    ddl = ("id string, customer_id string, cpf string, age string, os string, os_version string, country string, "
+           "app_version string, rating double, votes_count bigint, timestamp string, comment string, odate string, "
+           "file_path string")
+    got = run_daily_curation(spark, config(spark, scratch, spark.createDataFrame(rows, ddl)), "20240102").rows.collect()
+    assert {(r.id, r.app, r.segmento) for r in got} == {("x0", "ouvidoria", ""), ("x1", "", ""), ("x2", "shop_pf", "pf")}
+
+
+def test_unreadable_batch_is_logged_without_segments(spark, scratch):
+    broken = spark.range(1).select(
+        *[F.lit("x").alias(c) for c in ("id", "customer_id", "cpf", "age", "os", "os_version", "country", "app_version", "timestamp", "comment")],
+        F.lit(1.0).alias("rating"), F.lit(1).alias("votes_count"), F.lit("20240102").alias("odate"),
+        F.concat(F.lit("/b/a_pf/odate=20240102/"), F.raise_error(F.lit("disk gone")).cast("string")).alias("file_path"),
+    )
+    cfg = config(spark, scratch, broken)
+    try:
+        run_daily_curation(spark, cfg, "20240102")
+        message = ""
+    except Exception as exc:
+        message = str(exc)
+    assert "disk gone" in message
+    events = spark.read.json(f"{cfg.run_log_root}/kind_norm=fail").collect()
+    assert len(events) == 1 and "UNKNOWN_CLIENT" in events[0].body
+
+
 def test_failure_is_logged_and_raised(spark, scratch):
     cfg = config(spark, scratch, f"{scratch}/no-such-bronze-root")
     cfg.bronze = spark.createDataFrame([], "id string")  # lacks every raw column
