@@ -44,6 +44,26 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of the 16 bytes from every place."""
+    hashes = _BYTE[data]
+    for size in (1, 2, 4, 8):
+        hashes = hashes[:-size] * (_ODD ** np.uint64(size)) + hashes[size:]
+    return _mix(hashes)
+
+
+def _names(data: np.ndarray, start: np.ndarray, stop: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """A hash of each stretch's bytes and anchor, from sums of byte codes times powers of an odd number."""
+    powers = np.cumprod(np.full(len(data) + 1, _ODD), dtype=np.uint64)
+    inverse = np.cumprod(np.full(len(data) + 1, np.uint64(pow(int(_ODD), -1, 1 << 64))), dtype=np.uint64)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * powers[:-1], dtype=np.uint64)])
+    return _mix((sums[stop] - sums[start]) * inverse[start] + _mix(key + (stop - start).astype(np.uint64)))
+
+
+def _bucket(key: np.ndarray, buckets: int) -> np.ndarray:
+    return (key >> np.uint64(33)) % np.uint64(buckets)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (block, ids, sizes, data); the data are the texts, with a gap after each."""
     number = TaskContext.get().partitionId() << 32
@@ -52,7 +72,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filled = 0
 
     def block() -> pa.RecordBatch:
-        data = zstandard.compress(b"".join(t + b"\xff" for t in texts), 1)
+        data = zstandard.compress(b"".join(t + b"\xff" for t in texts), 3)
         return pa.RecordBatch.from_pydict({
             "block": [number], "ids": [np.array(ids, np.int64).tobytes()], "sizes": [np.array([len(t) for t in texts], np.int64).tobytes()],
             "data": pa.array([data], pa.binary()), "bytes": [filled],
@@ -81,10 +101,7 @@ class Block:
         self.key = self.name = np.zeros(0, np.uint64)
         if n < length:
             return
-        hashes = _BYTE[self.data]
-        for size in (1, 2, 4, 8):
-            hashes = hashes[:-size] * (_ODD ** np.uint64(size)) + hashes[size:]
-        hashes = _mix(hashes)
+        hashes = _anchor_hashes(self.data)
         least = (hashes & ~_LOW) | np.arange(len(hashes), dtype=np.uint64)
         window, size = length - ANCHOR + 1, 1
         while 2 * size <= window:
@@ -104,19 +121,15 @@ class Block:
         last = np.append(first[1:], len(anchor))
         real = whole[first]
         self.start, self.end = first[real], last[real]
+        self.anchor = anchor[self.start] - self.start
         self.key = hashes[anchor[self.start]]
         self.doc = self.ids[np.searchsorted(ends, self.start)]
-        # A stretch's name is a hash of its bytes and anchor: sums of byte codes times powers of an odd number.
-        powers = np.cumprod(np.full(n + 1, _ODD), dtype=np.uint64)
-        inverse = np.cumprod(np.full(n + 1, np.uint64(pow(int(_ODD), -1, 1 << 64))), dtype=np.uint64)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[self.data] * powers[:-1], dtype=np.uint64)])
-        stop = self.end + length - 1
-        self.name = _mix((sums[stop] - sums[self.start]) * inverse[self.start] + _mix(self.key + (stop - self.start).astype(np.uint64)))
+        self.name = _names(self.data, self.start, self.end + length - 1, self.key)
 
 
 def _dealt(key: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """An order that brings the keys of each bucket together, and (bucket, from, to) in that order."""
-    bucket = (key >> np.uint64(33)) % np.uint64(buckets)
+    bucket = _bucket(key, buckets)
     order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
     bucket = bucket[order]
     cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
@@ -209,31 +222,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             key, several = key[order], several[order]
             yield pa.RecordBatch.from_pydict({
                 "bucket": [p[0] for p in parts], "block": [row["block"]] * len(parts),
-                "keys": [key[a:b].tobytes() for _, a, b in parts], "several": [several[a:b].tobytes() for _, a, b in parts],
+                "keys": [key[a:b].astype(np.uint32).tobytes() for _, a, b in parts], "several": [several[a:b].tobytes() for _, a, b in parts],
             })
 
     def shared(table: pa.Table) -> pa.Table:
-        key, several, owner = _joined(table, "keys", np.uint64), _joined(table, "several", bool), _owner(table, "keys", 8)
+        # Within a bucket half of a key tells anchors apart well enough; a mix-up only sends a stretch in vain.
+        key, several, owner = _joined(table, "keys", np.uint32), _joined(table, "several", bool), _owner(table, "keys", 4)
         order, first = _groups(key)
         count = np.diff(np.append(first, len(order)))
         common = (count > 1) | np.logical_or.reduceat(several[order], first)
         back = np.zeros(len(key), bool)
         back[order] = np.repeat(common, count)
-        return pa.table({"block": table.column("block"), "keys": pa.array([key[back & (owner == k)].tobytes() for k in range(len(table))], pa.binary())})
+        ends = np.searchsorted(owner, np.arange(len(table) + 1))
+        keys = [key[a:b][back[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
+        return pa.table({"bucket": table.column("bucket"), "block": table.column("block"), "keys": pa.array(keys, pa.binary())})
 
-    common = stored(
+    common = (
         packed.mapInArrow(anchors, "bucket long, block long, keys binary, several binary")
-        .groupBy("bucket").applyInArrow(shared, "block long, keys binary"), "anchors",
+        .groupBy("bucket").applyInArrow(shared, "bucket long, block long, keys binary")
     )
 
     def stretches(block_rows: pa.Table, keys: pa.Table) -> pa.Table:
-        out: dict[str, list] = {c: [] for c in ("bucket", "block", "names", "keys", "docs", "sizes", "texts")}
+        out: dict[str, list] = {c: [] for c in ("bucket", "block", "anchors", "docs", "sizes", "texts")}
+        known = np.array(keys.column("bucket").to_pylist(), np.uint64)[_owner(keys, "keys", 4)] << np.uint64(32)
+        known = np.sort(known | _joined(keys, "keys", np.uint32))
         for row in block_rows.to_pylist():
-            block, known = Block(row, length), np.sort(_joined(keys, "keys", np.uint64))
+            block = Block(row, length)
             if not len(known) or not len(block.key):
                 continue
-            at = np.minimum(np.searchsorted(known, block.key), len(known) - 1)
-            mine = np.flatnonzero(known[at] == block.key)
+            wanted = (_bucket(block.key, buckets) << np.uint64(32)) | (block.key & _LOW)
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            mine = np.flatnonzero(known[at] == wanted)
             order, first = _groups(block.name[mine])
             mine = mine[order]
             docs = np.minimum.reduceat(block.doc[mine], first)
@@ -243,16 +262,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             sizes = block.end[mine] - block.start[mine] + length - 1
             for bucket, a, b in parts:
                 text = block.data[_spread(block.start[mine[a:b]], sizes[a:b])]
-                for c, v in zip(out, (bucket, row["block"], block.name[mine[a:b]].tobytes(), block.key[mine[a:b]].tobytes(),
-                                      docs[a:b].tobytes(), sizes[a:b].astype(np.int32).tobytes(), zstandard.compress(text.tobytes(), 1))):
+                for c, v in zip(out, (bucket, row["block"], block.anchor[mine[a:b]].astype(np.uint16).tobytes(), docs[a:b].tobytes(),
+                                      sizes[a:b].astype(np.uint16).tobytes(), zstandard.compress(text.tobytes(), 3))):
                     out[c].append(v)
-        kinds = [pa.int64()] * 2 + [pa.binary()] * 5
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 4
         return pa.table({c: pa.array(v, k) for (c, v), k in zip(out.items(), kinds)})
 
     def sources(table: pa.Table) -> pa.Table:
-        name, key, doc = _joined(table, "names", np.uint64), _joined(table, "keys", np.uint64), _joined(table, "docs", np.int64)
-        size, owner = _joined(table, "sizes", np.int32).astype(np.int64), _owner(table, "names", 8)
+        doc, owner = _joined(table, "docs", np.int64), _owner(table, "docs", 8)
+        size = _joined(table, "sizes", np.uint16).astype(np.int64)
         text = np.frombuffer(b"".join(zstandard.decompress(t) for t in table.column("texts").to_pylist()), np.uint8)
+        starts = np.cumsum(size) - size
+        key = _anchor_hashes(text)[starts + _joined(table, "anchors", np.uint16)]
+        name = _names(text, starts, starts + size, key)
         order, first = _groups(key, name)
         count = np.diff(np.append(first, len(order)))
         least, one = np.minimum.reduceat(doc[order], first), order[first]
@@ -265,7 +287,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         string = np.cumsum(places) - places
         if mixed.any():
             some = one[mixed]
-            starts = np.cumsum(size) - size
             holder[_spread(string[mixed], places[mixed])] = first_holders(text[_spread(starts[some], size[some])], size[some], least[mixed], length)
         # Per stretch, where the first holder changes from one string to the next.
         change = np.ones(len(holder), bool)
@@ -278,18 +299,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         number = np.diff(np.append(begin, len(stretch)))
         of = np.zeros(len(name), np.int64)
         of[order] = np.repeat(np.arange(len(one)), count)
-        out = []
-        for k in range(len(table)):
-            own = np.flatnonzero(owner == k)
+        out, ends = [], np.searchsorted(owner, np.arange(len(table) + 1))
+        for a, b in zip(ends, ends[1:]):
+            own = slice(a, b)
             u = of[own]
             pick = _spread(begin[u], number[u])
             out.append((np.repeat(name[own], number[u]).tobytes(), offset[pick].tobytes(), holder[pick].tobytes()))
         return pa.table({"block": table.column("block"), **{c: pa.array(v, pa.binary()) for c, v in zip(("names", "offsets", "holders"), zip(*out))}})
 
-    holders = stored(
+    holders = (
         packed.groupBy("block").cogroup(common.groupBy("block"))
-        .applyInArrow(stretches, "bucket long, block long, names binary, keys binary, docs binary, sizes binary, texts binary")
-        .groupBy("bucket").applyInArrow(sources, "block long, names binary, offsets binary, holders binary"), "holders",
+        .applyInArrow(stretches, "bucket long, block long, anchors binary, docs binary, sizes binary, texts binary")
+        .groupBy("bucket").applyInArrow(sources, "block long, names binary, offsets binary, holders binary")
     )
 
     def removal(block_rows: pa.Table, found: pa.Table) -> pa.Table:
