@@ -29,6 +29,8 @@ from curato.llm.common import stored
 
 #: Bytes of text in a block and in the strings that one task compares, about.
 BLOCK_BYTES = 3 << 20
+#: Bytes of stretches whose transforms are merged at a time, about.
+COMPARED_BYTES = 1 << 17
 ANCHOR = 16
 #: Stands between documents; no UTF-8 text holds this byte.
 GAP = 0xFF
@@ -286,8 +288,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         holder = np.repeat(least, places)
         string = np.cumsum(places) - places
         if mixed.any():
-            some = one[mixed]
-            holder[_spread(string[mixed], places[mixed])] = first_holders(text[_spread(starts[some], size[some])], size[some], least[mixed], length)
+            some, docs = one[mixed], least[mixed]
+            # Stretches with different anchors share no string, so they are compared a few anchors at a time, which suits the processor's cache.
+            lead = np.flatnonzero(np.append(True, key[some][1:] != key[some][:-1]))
+            part = np.repeat((np.cumsum(size[some])[lead] // COMPARED_BYTES), np.diff(np.append(lead, len(some))))
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(some)]
+            holder[_spread(string[mixed], places[mixed])] = np.concatenate([
+                first_holders(text[_spread(starts[s], size[s])], size[s], docs[a:b], length) for a, b in zip(cuts, cuts[1:]) for s in [some[a:b]]
+            ])
         # Per stretch, where the first holder changes from one string to the next.
         change = np.ones(len(holder), bool)
         change[1:] = holder[1:] != holder[:-1]
