@@ -43,11 +43,8 @@ def _known(text: str, low: str) -> list[tuple[int, int, str]]:
     for a, b in zip(cuts, cuts[1:]):
         if not any(h in low[a:b] for h in _HINTS):
             continue
-        whole = [(a, b)]
-        if "\n" in text[a:b].strip():
-            ends = [a, *(a + m.end() for m in re.finditer("\n", text[a:b])), b]
-            whole += list(zip(ends, ends[1:]))
-        for x, y in whole:
+        ends = [a, *(a + m.end() for m in re.finditer("\n", text[a:b])), b]
+        for x, y in [*zip(ends, ends[1:]), (a, b)]:
             if name := sentence_name(text[x:y]):
                 x += len(text[x:y]) - len(text[x:y].lstrip())
                 found[x] = (x, x + len(text[x:y].rstrip()), name)

@@ -46,20 +46,21 @@ def threshold_search(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.n
 
 
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    if not len(vectors) or not len(queries):
+        return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
+
     def matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids = rows.column("id").to_numpy()
-        flat = rows.column("vector").combine_chunks().flatten() if len(ids) else pa.array([], pa.int64())
+        ids, flat = rows.column("id").to_numpy(), rows.column("vector").combine_chunks().flatten()
         # Sums of these whole numbers stay exact in doubles, for which products are fast.
         return ids, flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
 
     (ids, all_vectors), (query_ids, all_queries) = matrix(vectors), matrix(queries)
     ascending = np.argsort(all_vectors, axis=0, kind="stable").T
     out = []
-    for own, query in zip(query_ids.tolist(), all_queries) if len(ids) else ():
+    for own, query in zip(query_ids.tolist(), all_queries):
         best, scores = threshold_search(query, own, ids, all_vectors, ascending, k)
         out.append((np.full(len(best), own), ids[best], scores))
-    columns = [np.concatenate(c) if out else np.zeros(0, np.int64) for c in (zip(*out) if out else [()] * 3)]
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+    return pa.table({name: np.concatenate(column) for name, column in zip(("query_id", "vec_id", "score"), zip(*out))})
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
