@@ -16,11 +16,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def url_decoded(text: Column | str) -> Column:
+    """The text with its percent escapes decoded once; '+' and a '%' that starts no escape stay."""
+    kept = F.regexp_replace(F.replace(_c(text), F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(kept), _c(text))
+
+
 def path_folder(path: Column | str) -> Column:
     """URL-decoded folder above ``odate=``; '' when the path has no such element."""
-    raw = F.regexp_extract(_c(path), r"(?:^|/)([^/]*)/odate=", 1)
-    protected = F.replace(raw, F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.try_url_decode(protected), raw)
+    return url_decoded(F.regexp_extract(_c(path), r"(?:^|/)([^/]*)/odate=", 1))
 
 
 def path_app(path: Column | str) -> Column:
@@ -28,7 +32,11 @@ def path_app(path: Column | str) -> Column:
     return path_folder(path)
 
 
-def path_segment(path: Column | str) -> Column:
-    """Text after the last '_' of the folder, or '' when it has none."""
-    folder = path_folder(path)
+def folder_segment(folder: Column) -> Column:
+    """Text after the last '_' of a decoded folder name, or '' when it has none."""
     return F.when(folder.contains("_"), F.regexp_extract(folder, r"_([^_]*)$", 1)).otherwise(F.lit(""))
+
+
+def path_segment(path: Column | str) -> Column:
+    """The segment of a raw file's folder."""
+    return folder_segment(path_folder(path))

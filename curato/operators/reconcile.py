@@ -118,6 +118,13 @@ def _salted_pairs(n: DataFrame, o: DataFrame, keys, buckets: int) -> DataFrame:
     return spread_new.join(salted_old, _key_match(keys) & (spread_new["_salt"] == salted_old["_salt"]), "inner").drop("_salt")
 
 
+def _spread_left_join(many: DataFrame, one: DataFrame, keys, buckets: int) -> DataFrame:
+    """Left join with a table that has one row per key, which is repeated so that each key's rows spread over ``buckets`` tasks."""
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(buckets)))
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
 def reconcile_join_salted(new: DataFrame, old: DataFrame, keys=("cpf",), buckets: int = 10) -> DataFrame:
     """The :func:`reconcile_join` bag with every key spread over ``buckets`` salt buckets.
 
@@ -219,7 +226,7 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
     # Each new row meets the best old row of its key (one per key, so no fan-out); one
     # aggregate on id then gives the newest new side, the newest paired old side and the
     # id's batch row count together.
-    with_best = keyed_new.join(old_best, keys, "left")
+    with_best = _spread_left_join(keyed_new, old_best, keys, salt_buckets) if salt_buckets > 1 else keyed_new.join(old_best, keys, "left")
     with_best = with_best.unionByName(keyless_new.withColumn("o", F.lit(None).cast(old_best.schema["o"].dataType)))
     # The survivor values are computed inside the aggregate, so later filters on them
     # stay above it instead of being pushed into (and multiplied across) the merge.

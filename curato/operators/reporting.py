@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curato.functions.dates import format_duration_minutes, utc_text
-from curato.schemas import SNAPSHOT_FIELDS
+from curato.schemas import SILVER_COLUMNS, SNAPSHOT_FIELDS
 
 MIB = 1024 * 1024
 
@@ -111,37 +111,23 @@ def run_timing(runs: DataFrame, start: str = "started_at", end: str = "ended_at"
     )
 
 
-def preview_rows(flagged: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` valid and first ``n`` rejected rows by id (NULL last), then the other columns.
+def first_rows(flagged: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` valid and first ``n`` rejected rows by id, then the other silver columns and the reasons, NULL last.
 
-    Each side is a top-n (``orderBy`` + ``limit`` runs as a per-partition
-    top-k), so only 2n rows ever reach one task.
+    Adds ``output`` and ``pos``.  Each side is a top-n (``orderBy`` + ``limit``
+    runs as a per-partition top-k), so only 2n rows ever reach one task.
     """
-    order = [F.col("id").asc_nulls_last()] + [
-        F.col(c).asc_nulls_first() for c in ["customer_id", "cpf", "app", "rating", "timestamp", "comment",
-                                              "app_version", "os_version", "os", "segmento"]
-    ]
-    out = []
-    for label, cond in (("valid", F.size("reject_reasons") == 0), ("rejected", F.size("reject_reasons") > 0)):
-        top = flagged.where(cond).orderBy(*order).limit(n)
-        rows = top.select(
-            F.lit(label).alias("output"), "id", "cpf", "rating", "comment", "reject_reasons",
-            *[F.col(c).alias("_o_" + c) for c in ["customer_id", "app", "timestamp", "app_version",
-                                                   "os_version", "os", "segmento"]],
-        )
-        out.append(rows)
-    both = out[0].unionByName(out[1])
-    from pyspark.sql import Window
-    w = Window.partitionBy("output").orderBy(
-        F.col("id").asc_nulls_last(), F.col("_o_customer_id").asc_nulls_first(), F.col("cpf").asc_nulls_first(),
-        F.col("_o_app").asc_nulls_first(), F.col("rating").asc_nulls_first(),
-        F.col("_o_timestamp").asc_nulls_first(), F.col("comment").asc_nulls_first(),
-        F.col("_o_app_version").asc_nulls_first(), F.col("_o_os_version").asc_nulls_first(),
-        F.col("_o_os").asc_nulls_first(), F.col("_o_segmento").asc_nulls_first(),
-    )
-    return both.select(
-        "output", F.row_number().over(w).cast("int").alias("pos"), "id", "cpf", "rating", "comment", "reject_reasons"
-    )
+    order = [F.col(c).asc_nulls_last() for c in [*SILVER_COLUMNS, "reject_reasons"]]
+    valid = F.size("reject_reasons") == 0
+    first = [flagged.where(side).orderBy(*order).limit(n) for side in (valid, ~valid)]
+    output = F.when(valid, "valid").otherwise("rejected")
+    place = F.row_number().over(Window.partitionBy("output").orderBy(*order)).cast("int")
+    return first[0].unionByName(first[1]).withColumn("output", output).withColumn("pos", place)
+
+
+def preview_rows(flagged: DataFrame, n: int = 10) -> DataFrame:
+    """What a run shows of its first ``n`` valid and first ``n`` rejected rows."""
+    return first_rows(flagged, n).select("output", "pos", "id", "cpf", "rating", "comment", "reject_reasons")
 
 
 def _labels_struct(labels: dict[str, str]) -> Column:
@@ -226,7 +212,6 @@ def failure_events(
     deliveries.  ``client`` lists the run's requested segments that had
     data that day, or ``['UNKNOWN_CLIENT']``.
     """
-    labels = {**DEFAULT_FAILURE_LABELS, **(labels or {})}
     requested = failed_runs.select(
         "run_id", "run_date",
         F.explode_outer(F.split("segments", ",")).alias("segmento"),
@@ -236,12 +221,17 @@ def failure_events(
         ["run_date", "segmento"], "left_semi",
     )
     clients = present.groupBy("run_id").agg(F.array_sort(F.collect_set("segmento")).alias("client"))
-    msg = error if error else UNKNOWN_ERROR
+    return failure_event_rows(failed_runs.join(clients, "run_id", "left"), error, labels)
+
+
+def failure_event_rows(runs: DataFrame, error: str | None, labels: dict[str, str] | None = None) -> DataFrame:
+    """One event per failed run (``run_id, started_at, ended_at, client``); a NULL or empty ``client`` becomes unknown."""
+    labels = {**DEFAULT_FAILURE_LABELS, **(labels or {})}
     event_time = F.coalesce(F.col("ended_at"), F.col("started_at"))
-    return failed_runs.join(clients, "run_id", "left").select(
+    return runs.select(
         "run_id",
         utc_text(event_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("event_ts"),
         *[F.lit(labels[k]).alias(k) for k in ("layer", "project", "job", "priority", "tower")],
-        F.coalesce(F.col("client"), F.array(F.lit(UNKNOWN_CLIENT))).alias("client"),
-        F.lit(msg).alias("error"),
+        F.when(F.size("client") > 0, F.col("client")).otherwise(F.array(F.lit(UNKNOWN_CLIENT))).alias("client"),
+        F.lit(error or UNKNOWN_ERROR).alias("error"),
     )

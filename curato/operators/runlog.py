@@ -7,7 +7,7 @@ error text and a JSON failure event.  Bodies are parsed with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions.kvreport import parse_kv_entries
@@ -162,3 +162,37 @@ def stage_metric_rollup(metrics: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum("amount").alias("total_amount"),
         F.max("amount").alias("max_amount"),
     )
+
+
+def failures_logged(spark: SparkSession, root: str) -> DataFrame:
+    """Every document of the run log at ``root``, with its failure event as columns."""
+    event = F.from_json("body", "event_ts string, layer string, project string, job string, priority string, tower string, client array<string>")
+    docs = spark.read.schema("kind string, error string, body string").json(root).withColumn("event", event)
+    return docs.select(
+        "event.job", "kind", *[f"event.{c}" for c in ("event_ts", "layer", "project", "priority", "tower", "client")], "error"
+    )
+
+
+def complete_reports(runs: DataFrame, docs: DataFrame, stage_reports: DataFrame) -> DataFrame:
+    """The latest success report of every successful run, with the run's latest stage metrics as its member ``stages``.
+
+    The other members stay as they are.  A run without a report has NULL figures;
+    one without a readable stage report has no stages.
+    """
+    parsed = docs.where(_kind() == SUCCESS).withColumn("v", F.when(is_json("body"), F.try_parse_json("body"))).where(_is_object(F.col("v")))
+    newest = parsed.groupBy("run_id").agg(F.max(F.struct("logged_at", "doc_id", "kind", "body")).alias("d")).select("run_id", "d.*")
+    reports = decode_run_logs(newest).select("run_id", "valid_count", "invalid_count", "total_records").join(
+        newest.select("run_id", F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>").alias("members")), "run_id"
+    )
+    metrics = stage_reports.where("report_text is not null").groupBy("run_id").agg(
+        F.max(F.struct("captured_at", "report_id", "report_text"))["report_text"].alias("text")
+    ).select("run_id", F.map_from_entries(parse_kv_entries("text")).alias("stages"))
+    stages = F.coalesce("stages", F.create_map().cast("map<string,string>"))
+    others = F.map_filter("members", lambda name, _: name != "stages")
+    report = F.map_concat(others, F.create_map(F.lit("stages"), F.to_variant_object(stages)))
+    return (
+        runs.where(F.upper("status") == "SUCCEEDED").select("run_id", "run_date")
+        .join(reports, "run_id", "left").join(metrics, "run_id", "left")
+        .select("run_id", "run_date", F.col("members").isNotNull().alias("has_report"), "valid_count", "invalid_count", "total_records",
+                stages.alias("stages"), F.to_json(report, {"ignoreNullFields": "false"}).alias("report_json"))
+    )

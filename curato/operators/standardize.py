@@ -11,10 +11,11 @@ from curato.functions.text import normalize_text
 from curato.schemas import SILVER_COLUMNS, STANDARD_COLUMNS
 
 
-def standardize_reviews(bronze: DataFrame) -> DataFrame:
+def standardize_reviews(bronze: DataFrame, *kept: str) -> DataFrame:
     """The fourteen working columns; rating as decimal text, comment folded to upper-case ASCII.
 
-    Row count is unchanged and no other value is trimmed or re-cased.
+    Row count is unchanged and no other value is trimmed or re-cased.  ``kept``
+    names columns that follow as they are.
     """
     exprs = []
     for c in STANDARD_COLUMNS:
@@ -24,7 +25,7 @@ def standardize_reviews(bronze: DataFrame) -> DataFrame:
             exprs.append(normalize_text("comment").alias("comment"))
         else:
             exprs.append(F.col(c))
-    return bronze.select(*exprs)
+    return bronze.select(*exprs, *kept)
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.operators import reconcile as rc
 from curato.operators.monitoring import changed_field_profile as changed_field_profile_op
 from curato.operators.monitoring import customer_fanout as customer_fanout_op
+from curato.operators.standardize import standardize_reviews
 from curato.plans import tables
 from curato.plans.tables import DEFAULT_RUN_DATE
 from curato.schemas import TRACKED_COLUMNS
+from curato.sources.bronze import bronze_day_from_log
+from curato.sources.workspace import fresh_folder
+
+log = logging.getLogger(__name__)
 
 PAIR_COLUMNS = ["new_id", "new_cpf", "new_timestamp", "new_rating",
                 "old_id", "old_cpf", "old_timestamp", "old_rating", "old_odate"]
@@ -95,3 +103,23 @@ def collect_history(spark: SparkSession, folder: str, run_date: str = DEFAULT_RU
 def customer_fanout(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     day = tables.raw_deliveries(spark, folder).where(F.col("odate") == run_date).select("cpf")
     return customer_fanout_op(day, tables.prior_history(spark, folder, run_date).select("cpf"))
+
+
+def hot_key_merge(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE, buckets: int = 16) -> DataFrame:
+    """Merge the partner's deliveries, a third of which carry one customer key, with the salted and the adaptive match.
+
+    Both results are stored and must be equal.  The times go to this module's
+    log; the first match also pays for starting up.
+    """
+    batch = standardize_reviews(bronze_day_from_log(tables.table(spark, folder, "partner_drops"), run_date))
+    history = tables.prior_history(spark, folder, run_date)
+    results = []
+    for name, salt in (("salted", buckets), ("adaptive", 1)):
+        started, path = time.monotonic(), fresh_folder(spark, f"merge-{name}")
+        rc.merge_with_history(batch, history, salt_buckets=salt).write.parquet(path)
+        log.info("the %s match took %.1f s", name, time.monotonic() - started)
+        results.append(spark.read.parquet(path))
+    salted, adaptive = results
+    if salted.count() != adaptive.count() or not salted.exceptAll(adaptive).isEmpty():
+        raise ValueError("the salted and the adaptive match gave different rows")
+    return adaptive

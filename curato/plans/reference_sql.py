@@ -9,6 +9,7 @@ from curato.plans.sql_parts import (
     BATCH_CTES, CHANGED_COLUMNS, CRITICAL, FLAGGED_CTES, FOLDER, HISTORY_TYPE, MERGE_CTES, REQUIRED, RUN_DATE,
     SILVER, SNAPSHOT, ANY_CHANGE, cols, lenient_int, normalize, q, rating_text, segment_of,
 )
+from curato.schemas import SILVER_COLUMNS
 
 RAW = ["id", "customer_id", "cpf", "age", "os", "os_version", "country", "app_version", "rating",
        "votes_count", "timestamp", "comment"]
@@ -256,11 +257,7 @@ WITH {FLAGGED_CTES}, {_CHECK_STATUS}
 SELECT '{RUN_DATE}' AS run_date, CAST(s1::INT + s2::INT + s3::INT AS INTEGER) AS success_count,
        CAST(3 - (s1::INT + s2::INT + s3::INT) AS INTEGER) AS error_count FROM checks"""
 
-_PREVIEW_ORDER = ", ".join(
-    [q("id") + " ASC NULLS LAST"]
-    + [f"{q(c)} ASC NULLS FIRST" for c in ["customer_id", "cpf", "app", "rating", "timestamp", "comment",
-                                             "app_version", "os_version", "os", "segmento"]]
-)
+_PREVIEW_ORDER = ", ".join(f"{q(c)} ASC NULLS LAST" for c in [*SILVER_COLUMNS, "reject_reasons"])
 PREVIEW_ROWS = f"""
 WITH {FLAGGED_CTES},
 r AS (SELECT CASE WHEN len(reject_reasons) = 0 THEN 'valid' ELSE 'rejected' END AS output, *,

@@ -83,12 +83,13 @@ def union_segments(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def with_lineage(rows: DataFrame) -> DataFrame:
-    """The twelve raw columns, then ``app`` and ``segmento`` derived from ``file_path``."""
+def with_lineage(rows: DataFrame, *kept: str) -> DataFrame:
+    """The twelve raw columns, then ``app`` and ``segmento`` derived from ``file_path``, then the ``kept`` ones."""
     return rows.select(
         *RAW_COLUMNS,
         path_app(F.col("file_path")).alias("app"),
         path_segment(F.col("file_path")).alias("segmento"),
+        *kept,
     )
 
 

@@ -1,7 +1,7 @@
 """Curating raw deliveries read as a stream of load days.
 
-Raw rows are read with Structured Streaming.  Each micro-batch is first
-stored in an arrivals table (one folder per batch id, rewritten on replay,
+Raw rows are read with Structured Streaming.  Each micro-batch is
+standardised and stored in an arrivals table (one folder per batch id, rewritten on replay,
 so a replayed batch never adds rows twice), then every load day from the
 earliest day the batch touched up to the latest day seen is curated again
 in ascending order with the daily job, each day's history being the silver
@@ -24,12 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curato.plans.daily import OUTPUT_COLUMNS, CurationConfig, run_daily_curation
-from curato.schemas import RAW_WITH_PATH_SCHEMA
+from curato.operators.standardize import standardize_reviews
+from curato.schemas import RAW_WITH_PATH_SCHEMA, STANDARD_COLUMNS
+from curato.sources.bronze import with_lineage
 from curato.sources.silver import read_quarantine, read_silver
 from curato.sources.workspace import fresh_folder
 
 STREAM_SCHEMA = T.StructType(RAW_WITH_PATH_SCHEMA.fields + [T.StructField("odate", T.StringType())])
-ARRIVALS_SCHEMA = T.StructType(STREAM_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType() if c == "votes_count" else T.StringType()) for c in STANDARD_COLUMNS]
+    + [T.StructField("odate", T.StringType()), T.StructField("batch", T.LongType())]
+)
 PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("day", T.StringType())])
 
 
@@ -70,16 +75,16 @@ class StreamingCuration:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*STREAM_SCHEMA.names).write.mode("overwrite").partitionBy("odate").parquet(
-            f"{self.arrivals_root}/batch={batch_id}"
-        )
+        arrivals = standardize_reviews(with_lineage(batch.select(*STREAM_SCHEMA.names), "odate"), "odate")
+        arrivals.write.mode("overwrite").partitionBy("odate").parquet(f"{self.arrivals_root}/batch={batch_id}")
         touched = batch.agg(F.min("odate").alias("lo")).first()["lo"]
         if touched is None:
             return
         arrived = self.arrivals(spark)
         days = [r["odate"] for r in arrived.where(F.col("odate") >= touched).select("odate").distinct()
                 .orderBy("odate").collect()]
-        cfg = CurationConfig(arrived, self.silver_root, self.quarantine_root, self.run_log_root)
+        cfg = CurationConfig(
+            arrived.drop("batch"), self.silver_root, self.quarantine_root, self.run_log_root, standardized=True)
         done = self.done_days(spark, batch_id)
         for day in days:
             if day in done:

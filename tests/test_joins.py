@@ -7,6 +7,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curato.plans.merge import hot_key_merge
 from curato.operators import reconcile as rc
 
 NEW_DDL = "id string, cpf string, timestamp string, rating string"
@@ -55,3 +56,10 @@ def test_variants_agree_property(spark, new_rows, old_rows, buckets):
     full = bag(rc.reconcile_join(new, old))
     assert bag(rc.reconcile_join_broadcast(new, old)) == full
     assert bag(rc.reconcile_join_salted(new, old, buckets=buckets)) == full
+
+
+def test_a_partner_day_merges_alike_with_and_without_salt(spark, sf001):
+    merged = hot_key_merge(spark, sf001)
+    day = spark.read.parquet(f"{sf001}/partner_drops.parquet").where("id is not null")
+    assert merged.count() == merged.select("id").distinct().count() == day.select("id").distinct().count()
+    assert merged.where("cpf is null and size(historical_data) > 0").isEmpty()
