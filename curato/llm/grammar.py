@@ -41,10 +41,11 @@ def _frequent_pairs(pairs: np.ndarray, least: int, most: int) -> np.ndarray:
     return ordered[cuts[often]]
 
 
-def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int, rounds: int = 3, least: int = 16) -> Grammar:
+def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int, rounds: int = 12, least: int = 16) -> Grammar:
     """Compress the sequences that lie one after the other in `ids` and begin at `starts` (which ends with len(ids)).
 
-    Pairs never reach from one sequence into the next.  Symbols are 16-bit
+    Ends when no pair is seen `least` times any more, no symbol is free for another
+    rule, or after `rounds` rounds.  Pairs never reach from one sequence into the next.  Symbols are 16-bit
     numbers while the ids leave room for rules there, else 32-bit ones.
     """
     wide = np.uint16 if first_rule < (1 << 16) else np.uint32
