@@ -1,7 +1,7 @@
 """Find licences in texts by the sentences they are made of.
 
-A text is cut into sentences, which are normalised and looked up among known
-licence sentences.  The sequence of identifiers that this gives is matched
+The known licence sentences are looked up in the normalised text, wherever a
+sentence or a line starts.  The sequence of identifiers that this gives is matched
 against the licences' rules, so that one sentence which several licences share
 does not name a licence by itself.
 """
@@ -9,6 +9,8 @@ does not name a licence by itself.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -21,35 +23,52 @@ MAX_GAP = 3
 _WORD = re.compile(r"[a-z0-9]+")
 #: Sentences end at these signs before white space, and at blank lines.
 _END = re.compile(r"[.:;!?](?=\s|$)|\n[ \t#*/;-]*(?=\n)")
-_EXACT = {text: name for name, text in SENTENCES.items() if "*" not in text}
-_OPEN = [
-    (name, re.compile(" ?".join(r"(?:[a-z0-9]+ ?){0,8}?" if part == "*" else re.escape(part.strip()) for part in re.split(r"(\*)", text) if part.strip())))
-    for name, text in SENTENCES.items() if "*" in text
-]
 #: Every known sentence holds one of these words.
 _HINTS = ("licen", "redistribut", "permission", "warrant", "copyright", "liable", "cc0", "public domain")
+#: Words that `*` stands for, at most.
+_OPEN_WORDS = 8
 
 
-def sentence_name(sentence: str) -> str | None:
-    """The identifier of a sentence as it stands in a text, if it is a known one."""
-    text = " ".join(_WORD.findall(sentence.lower()))
-    return _EXACT.get(text) or next((name for name, pattern in _OPEN if pattern.fullmatch(text)), None)
+def _pattern(sentence: str) -> tuple[str, re.Pattern, int]:
+    """The sentence's first fixed words, a pattern for all of it, and how many words may stand before it."""
+    parts = [part.strip() for part in sentence.removeprefix("*").split("*")]
+    between = f" (?:[a-z0-9]+ ){{0,{_OPEN_WORDS}}}?"
+    return f" {parts[0]} ", re.compile(f" {between.join(map(re.escape, parts))}(?= )"), _OPEN_WORDS * sentence.startswith("*")
+
+
+_PATTERNS = [(name, *_pattern(sentence)) for name, sentence in SENTENCES.items()]
 
 
 def _known(text: str, low: str) -> list[tuple[int, int, str]]:
-    """Known sentences in order: (start, end, identifier).  A sentence may run over several lines or be a line of its own."""
-    found = {}
-    cuts = [0, *(m.end() for m in _END.finditer(text)), len(text)]
-    for a, b in zip(cuts, cuts[1:]):
-        if not any(h in low[a:b] for h in _HINTS):
+    """Known sentences in order: (start, end, identifier).
+
+    They start and end where a sentence or a line does, and may run over several
+    lines and over signs that look like a sentence's end, as in "v. 2.0".
+    """
+    words = [m.span() for m in _WORD.finditer(low)]
+    plain = f" {' '.join(low[a:b] for a, b in words)} "
+    met = [(name, m, before) for name, first, pattern, before in _PATTERNS if first in plain for m in pattern.finditer(plain)]
+    if not met:
+        return []
+    places = list(accumulate((b - a + 1 for a, b in words), initial=0))
+    cuts = sorted({0, len(text), *(m.end() for m in _END.finditer(text)), *(m.end() for m in re.finditer("\n", text))})
+    found = []
+    for name, m, before in met:
+        first, last = bisect_left(places, m.start()), bisect_left(places, m.end()) - 1
+        end = cuts[bisect_left(cuts, words[last][1])]
+        if last + 1 < len(words) and words[last + 1][0] < end:
             continue
-        ends = [a, *(a + m.end() for m in re.finditer("\n", text[a:b])), b]
-        for x, y in [*zip(ends, ends[1:]), (a, b)]:
-            if name := sentence_name(text[x:y]):
-                x += len(text[x:y]) - len(text[x:y].lstrip())
-                found[x] = (x, x + len(text[x:y].rstrip()), name)
+        for k in range(first, max(first - before, 0) - 1, -1):
+            start = cuts[bisect_right(cuts, words[k][0]) - 1]
+            if k == 0 or words[k - 1][1] <= start:
+                part = text[start:end]
+                found.append((start + len(part) - len(part.lstrip()), start + len(part.rstrip()), name))
                 break
-    return [found[x] for x in sorted(found)]
+    known: list[tuple[int, int, str]] = []
+    for sentence in sorted(found, key=lambda s: (s[0], -s[1])):
+        if not known or sentence[0] >= known[-1][1]:
+            known.append(sentence)
+    return known
 
 
 def find_licenses(text: str | None) -> list[tuple[str, int, int]]:
