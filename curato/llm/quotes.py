@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote what they answer.
 
 Lines of a quoted message start with ">", one for each level of quoting.  What a
-reply quotes, without one level of marks, is the message it answers; so the
-quoted passage is normalised, hashed and looked up among all messages.  Built
-from Spark's own functions only.
+reply quotes, without one level of marks, is text of the message it answers; so
+every quoted passage is normalised, hashed and looked up among the passages of
+all messages.  Where several messages hold a passage, what they quote themselves
+tells them apart.  Built from Spark's own functions only.
 """
 
 from __future__ import annotations
@@ -12,57 +13,100 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from curato.llm.common import stored
 
+#: A part of a message names it without further context if it has this many characters for each different text that holds it.
+MIN_PART = 16
+
 _MARKS = r"^((?:[ \t]*>)*)[ \t]?(.*)$"
 _ATTRIBUTION = r"^\s*(On .{1,200} wrote|.{1,100} writes):\s*$"
 
 
-def _key(lines: Column) -> Column:
-    """A hash of the lines' letters, digits and signs; NULL if there are none.  Line breaks, spaces and quote marks don't count."""
-    text = F.regexp_replace(F.lower(F.array_join(lines, "")), r"[\s>]+", "")
-    return F.when(text != "", F.sha2(text, 256))
+def _keys(kind: str, texts: Column) -> Column:
+    """Structs (kind, key, length) for the texts that hold more than line breaks and form feeds."""
+    return F.transform(F.array_distinct(F.array_remove(F.transform(texts, lambda x: F.translate(x, "\n\f", "")), "")), lambda x: F.struct(
+        F.lit(kind).alias("kind"), F.md5(F.concat(F.lit(kind), x)).alias("key"), F.length(x).alias("length"),
+    ))
+
+
+def _parts(text: Column) -> Column:
+    """Keys of the text's paragraphs and lines."""
+    return _keys("part", F.concat(F.split(text, r"\n\n+|\f"), F.split(text, r"[\n\f]")))
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
-    """Rows (message_id, body, whole, own, quoted, answered) for messages (message_id, text).
+    """Rows (message_id, body, own, said, context, quoted, quoted_context) for messages (message_id, text).
 
-    `body` is the text without quotes and attribution lines.  The others are keys:
-    of the whole message, of its body, of all that it quotes, and of the lines
-    quoted at the first level alone.
+    `body` is the text without quotes and attribution lines, `own` its key.  The
+    others are arrays of keys: of what the message says, of what it quotes at the
+    first level as the context of that, and the same two one level further down,
+    which are those of the message it answers.  Line breaks, spaces, quote marks
+    and capitals don't count.
     """
     line = F.filter(F.transform(
         F.split("text", r"\r?\n"),
         lambda x: F.struct(
-            F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 1), r"[^>]", "")).alias("level"), F.regexp_extract(x, _MARKS, 2).alias("text")
+            F.length(F.regexp_replace(F.regexp_extract(x, _MARKS, 1), r"[^>]", "")).alias("level"), F.regexp_extract(x, _MARKS, 2).alias("text"),
+            F.regexp_replace(F.lower(x), r"[\s>]+", "").alias("plain"),
         ),
     ), lambda x: ~x["text"].rlike(_ATTRIBUTION))
-    at = messages.select("message_id", line.alias("lines"))
-
-    def lines(level: Column | None = None) -> Column:
-        return F.transform(F.filter("lines", lambda x: level(x["level"])) if level else F.col("lines"), lambda x: x["text"])
 
-    return at.select(
-        "message_id", F.regexp_replace(F.array_join(lines(lambda n: n == 0), "\n"), r"^\s+|\s+$", "").alias("body"),
-        _key(lines()).alias("whole"), _key(lines(lambda n: n == 0)).alias("own"),
-        _key(lines(lambda n: n > 0)).alias("quoted"), _key(lines(lambda n: n == 1)).alias("answered"),
+    def at(level: int) -> Column:
+        """The lines of one level; a form feed stands for each line of another."""
+        return F.array_join(F.transform("lines", lambda x: F.when((x["level"] == level) | (x["plain"] == ""), x["plain"]).otherwise("\f")), "\n")
+
+    def whole(least: int) -> Column:
+        return F.array_join(F.transform(F.filter("lines", lambda x: x["level"] >= least), lambda x: x["plain"]), "")
+
+    # Written out once: otherwise every key would parse the lines anew.
+    levels = stored(messages.select("message_id", line.alias("lines")).select(
+        "message_id", F.regexp_replace(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["text"]), "\n"), r"^\s+|\s+$", "").alias("body"),
+        whole(0).alias("all0"), whole(1).alias("all1"), *[at(k).alias(f"level{k}") for k in range(3)],
+    ), "levels")
+    own = lambda k: F.array(f"level{k}")
+    return levels.select(
+        "message_id", "body", F.md5(F.translate("level0", "\n\f", "")).alias("own"),
+        F.concat(_keys("all", F.array("all0")), _keys("own", own(0)), _parts(F.col("level0"))).alias("said"),
+        F.concat(_keys("own", own(1)), _parts(F.col("level1"))).alias("context"),
+        F.concat(_keys("all", F.array("all1")), _keys("own", F.concat(own(1), F.split("level1", r"\f"))), _parts(F.col("level1"))).alias("quoted"),
+        F.concat(_keys("own", own(2)), _parts(F.col("level2"))).alias("quoted_context"),
     )
 
 
+def _holders(keys: DataFrame, label: str) -> DataFrame:
+    """For each key the first message with it (`by`), how many messages have it and how many different texts these are."""
+    texts = keys.groupBy("key", "own").agg(F.min("message_id").alias("by"), F.count("*").alias("messages"))
+    return stored(texts.groupBy("key").agg(F.min("by").alias("by"), F.sum("messages").alias("messages"), F.count("*").alias("texts")), label)
+
+
 def link_replies(parsed: DataFrame) -> DataFrame:
     """Rows (message_id, parent_id) for parsed messages that quote an earlier one.
 
-    The message whose whole text is quoted comes first, then one whose own words
-    are quoted at the first level.  Of several with the same text the one with the
-    smallest id counts, so a passage that many messages share costs one row.
+    A message that is quoted with all its own quotes comes first, then the one
+    that most of the quoted text points to; text that stands in many different
+    messages counts less.  A passage that several messages hold is looked up
+    together with what they quote, too.  Of those that still can't be told apart
+    the one with the smallest id counts, so a passage that many messages share
+    costs one row.
     """
-    def originals(key: str, name: str) -> DataFrame:
-        return stored(parsed.where(f"{key} is not null").groupBy(F.col(key).alias(name)).agg(F.min("message_id").alias(f"{name}_by")), name)
-
-    replies = stored(parsed.where("quoted is not null").select("message_id", "quoted", "answered"), "replies")
-    found = replies.join(originals("whole", "quoted"), "quoted", "left").select("message_id", "answered", "quoted_by")
+    said = stored(parsed.select("message_id", "own", F.inline("said")).select("message_id", "own", "key"), "said")
+    quoted = stored(parsed.select("message_id", F.inline("quoted")), "quoted")
+    holders = _holders(said, "holders")
+    met = stored(quoted.join(holders, "key"), "met")
+
+    shared = met.where("messages > 1").select("message_id", "kind", "key", "length")
+    context = parsed.select("message_id", F.explode("context.key").alias("near"))
+    near = parsed.select("message_id", F.inline("quoted_context")).select("message_id", F.col("key").alias("near"), F.col("length").alias("near_length"))
+    pair = F.md5(F.concat("key", "near")).alias("key")
+    several = said.join(shared.select("key").distinct(), "key", "left_semi")
+    pairs = _holders(several.join(context, "message_id").select("message_id", "own", pair), "pairs")
+    told = stored(shared.join(near, "message_id").select("message_id", "kind", "length", "near_length", pair), "told").join(pairs, "key")
+
+    votes = met.where((F.col("kind") != "part") | (F.col("length") >= MIN_PART * F.col("texts"))).withColumn("near_length", F.lit(0)).unionByName(told, allowMissingColumns=True)
+    # Whole numbers, so that the order of adding up can't change the choice.
+    weight = F.floor(1000 * F.col("length") * (1 + F.col("near_length") / (F.col("near_length") + 100)) / F.col("texts"))
     return (
-        stored(found, "found").join(originals("own", "answered"), "answered", "left")
-        .select("message_id", F.coalesce(*[F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("quoted_by", "answered_by")]).alias("parent_id"))
-        .where("parent_id is not null")
+        votes.where(F.col("by") < F.col("message_id")).groupBy("message_id", "by")
+        .agg(F.max(F.col("kind") == "all").alias("all"), F.sum(weight).alias("weight"))
+        .groupBy("message_id").agg(F.min(F.struct(~F.col("all"), -F.col("weight"), F.col("by").alias("by")))["by"].alias("parent_id"))
     )
 
 
@@ -82,16 +126,16 @@ def conversations(messages: DataFrame) -> DataFrame:
     links = stored(link_replies(parsed.where("message_id is not null")), "links")
     above = stored(
         parsed.where("message_id is not null").select("message_id").join(links, "message_id", "left")
-        .select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("level")), "above",
+        .select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("level"),
+                F.col("parent_id").isNotNull().alias("open")), "above",
     )
-    while True:
-        # Every message takes over what the message it points to has found, so paths double in length.
+    while not above.where("open").isEmpty():
+        # Every open message takes over what the message it points to has found, so paths double in length.
         higher = above.where("level > 0").select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("level").alias("more"))
-        if above.join(higher, "top", "left_semi").isEmpty():
-            break
         above = stored(
-            above.join(higher, "top", "left")
-            .select("message_id", F.coalesce("higher", "top").alias("top"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "above",
+            above.where("open").join(higher, "top", "left")
+            .select("message_id", F.coalesce("higher", "top").alias("top"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"), F.col("more").isNotNull().alias("open"))
+            .unionByName(above.where("not open")), "above",
         )
     return (
         parsed.join(above, "message_id", "left").join(links, "message_id", "left")
