@@ -64,7 +64,11 @@ LOOKALIKES = dict(zip(
     "aeopcyxijskmtABEKMHOPCTXoavpABEZHIKMNOPTYX",
 ))
 _DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_SPELLED = r"\b(?:plus\s+)?(?:%s)(?:[\s,-]+(?:%s)){6,}\b" % (("|".join(_DIGIT_WORDS),) * 2)
+_WORDS = "|".join(_DIGIT_WORDS)
+_SPELLED = rf"\b(?:plus\s+)?(?:{_WORDS})(?:[\s,-]+(?:{_WORDS}))*\b"
+#: A single spelled digit counts as one after or before these.
+_AFTER = re.compile(rf"(?:[0-9+]|\b(?:dot|{_WORDS}))[\s,()\[\]{{}}<>.-]*\Z", re.I)
+_BEFORE = re.compile(rf"[\s,()\[\]{{}}<>.-]*(?:[0-9]|(?:dot|{_WORDS})\b)", re.I)
 _WORD_AT = r"\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)+)"
 _BRACKET_AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
 _BRACKET_DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
@@ -74,7 +78,7 @@ _DISGUISE = re.compile(
     f"(?P<spelled>{_SPELLED})|(?P<at>{_BRACKET_AT}|{_WORD_AT})|(?P<dot>{_BRACKET_DOT}|{_WORD_DOT})|(?P<wide>{_WIDE})"
     f"|(?P<mixed>\\w*[{''.join(LOOKALIKES)}]\\w*)", re.I,
 )
-_HINT = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]|\sdot\s|(?:%s)[\s,-]+(?:%s)[\s,-]" % (("|".join(_DIGIT_WORDS),) * 2), re.I)
+_HINT = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]|\sdot\s|\b(?:%s)[\s,().-]+(?:[0-9]|(?:%s)\b)|[0-9+][\s,().-]*(?:%s)\b" % ((_WORDS,) * 3), re.I)
 _FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}]|{_WIDE}")
 
 
@@ -103,6 +107,8 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]] | None:
                 ends.extend(range(m.start() + 1, m.end() + 1))
             else:
                 copy(m.start(), m.end())
+        elif m.lastgroup == "spelled" and m[0].isalpha() and not _AFTER.search(text[max(0, m.start() - 12): m.start()]) and not _BEFORE.match(text, m.end()):
+            copy(m.start(), m.end())
         elif m.lastgroup == "spelled":
             for word in re.finditer(r"[a-z]+", m[0], re.I):
                 out.append("+" if word[0].lower() == "plus" else _DIGIT_WORDS[word[0].lower()])

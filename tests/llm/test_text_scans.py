@@ -47,6 +47,11 @@ def test_plain_spans_equal_the_patterns():
     ("mail jane at example dot org please", "email", "jane at example dot org"),
     ("ask jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
     ("call plus one two three four five six seven eight nine now", "phone", "plus one two three four five six seven eight nine"),
+    ("call +49 171 five five five 1234 now", "phone", "+49 171 five five five 1234"),
+    ("call +49 171 five 551234 now", "phone", "+49 171 five 551234"),
+    ("host one nine two dot one six eight dot one dot one is up", "ip", "one nine two dot one six eight dot one dot one"),
+    ("host 10.0.zero.7 is up", "ip", "10.0.zero.7"),
+    ("card four one one one 1111 1111 111 one, thanks", "card", "four one one one 1111 1111 111 one"),
 ])
 def test_disguises_are_reported_where_they_stand(text, kind, part):
     start = text.index(part)
@@ -57,6 +62,10 @@ def test_other_languages_are_no_disguise():
     assert find_spans("Привет, почта в доме. Look at example.com at noon") == []
 
 
+def test_spelled_digits_in_prose_are_no_personal_data():
+    assert find_spans("One of the two, or three four five. Dot one is 7 or eight dot nine. Call +49 one day.") == []
+
+
 def test_licences_need_their_sentences_in_order():
     assert [x[0] for x in find_licenses(MIT)] == ["MIT"]
     first, second = MIT.split("conditions:")
