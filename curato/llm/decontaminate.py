@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Words hashed (1) and ignored (0).
 SEEDS = ("1110010111", "110100110101", "1011011")
+#: For items of under `PASSAGE` words.  Cut into fives, an item with a fifth of its words changed has a five with one change at most, and one of these fits there.
+SHORT_SEEDS = ("1111", "10111", "11011", "11101")
+#: Words of a longer item that are enough to be a passage of it.
+PASSAGE = 16
 #: Benchmark words that are broadcast at a time, about.
 BLOCK_WORDS = 500_000
 
@@ -31,37 +35,48 @@ def _seed_hash(number: int, seed: str, words: str, at: str) -> Column:
     return F.xxhash64(F.lit(number), *[F.get(F.col(words), F.col(at) + k) for k, bit in enumerate(seed) if bit == "1"])
 
 
-def _seeds(shortest: int) -> list[str]:
-    """The seeds, and for items shorter than the longest of them a solid one that such items can hold."""
-    return [*SEEDS, *(["1" * shortest] if shortest < max(map(len, SEEDS)) else [])]
+def _seeds(shortest: int) -> list[tuple[str, int, int]]:
+    """The seeds, each with the least and the most words of the items that it is for; none that only items under `shortest` words need."""
+    tiny = [("1" * n, n, n) for n in range(1, 4)]
+    seeds = [*tiny, *((s, 4, PASSAGE - 1) for s in SHORT_SEEDS), *((s, PASSAGE, 1 << 30) for s in SEEDS)]
+    return [s for s in seeds if s[2] >= shortest]
 
 
-def _hits(docs: DataFrame, items: DataFrame, seeds: list[str], reach: int, similarity: float) -> DataFrame:
+def _hits(docs: DataFrame, items: DataFrame, seeds: list[tuple[str, int, int]], reach: int, similarity: float) -> DataFrame:
     seeded = items.select("item_id", "item_words", F.explode(F.sequence(F.lit(0), F.size("item_words") - 1)).alias("item_at"))
     seeded = seeded.select("item_id", "item_at", F.inline(F.array(*[
-        F.struct(F.lit(k).alias("seed"), (F.col("item_at") + len(s) <= F.size("item_words")).alias("fits"),
+        F.struct(F.lit(k).alias("seed"), ((F.col("item_at") + len(s) <= F.size("item_words")) & F.size("item_words").between(least, most)).alias("fits"),
                  _seed_hash(k, s, "item_words", "item_at").alias("hash"))
-        for k, s in enumerate(seeds)
+        for k, (s, least, most) in enumerate(seeds)
     ]))).where("fits").select("item_id", "item_at", "hash")
     at = docs.select("doc", "words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))).alias("at"))
-    hashed = at.select("doc", "words", "at", F.explode(F.array(*[_seed_hash(k, s, "words", "at") for k, s in enumerate(seeds)])).alias("hash"))
+    hashed = at.select("doc", "words", "at", F.explode(F.array(*[_seed_hash(k, s, "words", "at") for k, (s, _, _) in enumerate(seeds)])).alias("hash"))
     met = hashed.join(F.broadcast(seeded), "hash").join(F.broadcast(items), "item_id")
-    span = max(map(len, seeds))
+    span = max(map(len, SEEDS))
     aligned = met.select(
         "doc", "item_id", "words", "item_words", (F.col("at") - F.col("item_at")).alias("shift"),
         F.greatest(F.lit(0), F.col("item_at") - reach).alias("first"),
         F.least(F.size("item_words"), F.col("item_at") + span + reach).alias("end"),
     )
-    agree = F.size(F.filter(
+    agree = F.filter(
         F.sequence(F.col("first"), F.col("end") - 1),
         lambda k: (k + F.col("shift") >= 0) & (F.get("item_words", k) == F.get("words", F.greatest(F.lit(0), k + F.col("shift")))),
-    ))
+    )
+    # All words around the seed, and each stretch of them that is long enough for a passage.
+    width = F.least(F.lit(PASSAGE), F.col("end") - F.col("first"))
+    compared = aligned.select("doc", "item_id", "shift", "first", "end", width.alias("width"), agree.alias("agree")).where(F.size("agree") >= similarity * F.col("width"))
+    stretch = lambda start, length: F.struct(
+        (F.size(F.filter("agree", lambda k: (k >= start) & (k < start + length))) / length).alias("similarity"), start.alias("start"), (start + length).alias("end"),
+    )
+    stretches = F.concat(
+        F.array(stretch(F.col("first"), F.col("end") - F.col("first"))),
+        F.transform(F.sequence(F.col("first"), F.greatest(F.col("first"), F.col("end") - F.col("width"))), lambda start: stretch(start, F.col("width"))),
+    )
     return (
-        aligned.select("doc", "item_id", (F.col("first") + F.col("shift")).alias("at"), (F.col("end") - F.col("first")).alias("length"), agree.alias("agree"))
-        .where(F.col("agree") >= similarity * F.col("length"))
+        compared.select("doc", "item_id", "shift", F.inline(F.filter(stretches, lambda x: x["similarity"] >= similarity)))
         .groupBy("doc", "item_id")
-        .agg(F.max(F.col("agree") / F.col("length")).alias("similarity"), F.greatest(F.min("at"), F.lit(0)).alias("first_word"),
-             F.max(F.col("at") + F.col("length")).alias("end_word"))
+        .agg(F.max("similarity").alias("similarity"), F.greatest(F.min(F.col("start") + F.col("shift")), F.lit(0)).alias("first_word"),
+             F.max(F.col("end") + F.col("shift")).alias("end_word"))
     )
 
 
@@ -73,8 +88,9 @@ def find_contamination(
 
     Returns one row per document and item: (`id_col`, item_id, similarity,
     first_word, end_word), the last two bounding the words that match.  A hit
-    counts if at least `similarity` of the item's words around it, `reach` words
-    to either side of the seed, stand at the same places in the document.
+    counts if at least `similarity` of the item's words around it stand at the same
+    places in the document: of all words up to `reach` to either side of the seed,
+    or of `PASSAGE` words in a row among them, or of the whole item if it is shorter.
     Items under `min_words` words (NULL and blank ones too) are not searched:
     they would match anywhere.  Documents with a NULL id or text, and those that
     hold no passage, have no row; repeated rows and repeated items count once.

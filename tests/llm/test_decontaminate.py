@@ -35,6 +35,23 @@ def test_finds_copies_and_substitutions(spark):
     assert found(spark, docs, rows, block_words=20) == expected
 
 
+def test_short_items_with_a_changed_word(spark):
+    items = [prose(n) for n in (5, 6, 9, 14)]
+    docs, expected = [], set()
+    for i, item in enumerate(items):
+        for k in range(len(item)):
+            changed = {k, (k + 5) % len(item)} if len(item) >= 10 else {k}
+            docs.append((100 * i + k, " ".join(prose(20) + ["zzz" if j in changed else w for j, w in enumerate(item)] + prose(20))))
+            expected.add((100 * i + k, i))
+    assert found(spark, docs, [(i, " ".join(item)) for i, item in enumerate(items)]) == expected
+
+
+def test_copies_from_the_middle_of_a_long_item(spark):
+    item = prose(80)
+    docs = [(n, " ".join(prose(30) + item[30: 30 + n] + prose(30))) for n in (8, 14, 18, 22, 30)]
+    assert found(spark, docs, [(1, " ".join(item))]) == {(n, 1) for n in (14, 18, 22, 30)}
+
+
 def test_odd_rows(spark):
     passage = " ".join(prose(20))
     docs = [(1, passage), (1, passage), (2, None), (3, ""), (None, passage), (4, "... !"), (5, "the " * 20_000 + passage)]
