@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curato.llm import decontaminate, licenses, mixing, pii, quality, repeats, simhash, tokens, topk
+from curato.llm import decontaminate, langid, licenses, mixing, pii, quality, repeats, resampling, simhash, tokens, topk
 from curato.plans.tables import table
 from curato.sources.workspace import fresh_folder
 
@@ -104,9 +104,28 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def whole_number_vectors(spark: SparkSession, folder: str, *kept: str) -> DataFrame:
+    """Rows (id, vector, and the `kept` columns) with components in 1/256; vectors that lack a finite component are left out."""
+    return table(spark, folder, "embeddings").where(
+        "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    ).select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"), *kept)
+
+
 def similar_vectors(spark: SparkSession, folder: str, every: int = 50, k: int = 5) -> DataFrame:
     """The k vectors most like each query vector, by inner product of components in 1/256; every 50th vector is a query."""
-    vectors = table(spark, folder, "embeddings").where(
-        "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    ).select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    vectors = whole_number_vectors(spark, folder)
     return topk.top_k(vectors, vectors.where(F.pmod("id", F.lit(every)) == 0), k)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them."""
+    docs = table(spark, folder, "documents")
+    model = langid.fit_languages(docs.where(~held_out()))
+    return langid.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def benchmark_like(spark: SparkSession, folder: str, percent: int = 10) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble those of the benchmark."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent)
