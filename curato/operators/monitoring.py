@@ -7,12 +7,11 @@ aggregated frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curato.functions.numeric import lenient_int
+from curato.functions.numeric import is_decimal_numeral, lenient_int
 from curato.functions.paths import path_app, path_segment
-from curato.operators.reconcile import changed_columns
 from curato.schemas import REQUIRED_COLUMNS, SNAPSHOT_FIELDS, TRACKED_COLUMNS
 
 
@@ -158,20 +157,60 @@ def customer_fanout(day_rows: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def changed_field_profile(pairs: DataFrame) -> DataFrame:
-    """Per tracked column: pairs in which it changed, all pairs and unchanged pairs."""
-    flagged = pairs.select(changed_columns().alias("cc"))
-    agg = flagged.agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.count_if(F.size("cc") == 0).alias("n_unchanged_pairs"),
-        *[F.count_if(F.array_contains("cc", c)).alias(c) for c in TRACKED_COLUMNS],
+def _comparable(tracked) -> list[Column]:
+    """The tracked columns as texts that are equal just when change detection finds no difference: '5' becomes '5.0'."""
+    rating = F.when(is_decimal_numeral("rating"), F.concat(F.lit("="), F.col("rating").try_cast("double").cast("string"))).otherwise(F.col("rating"))
+    return [(rating if c == "rating" else F.col(c)).alias(c) for c in tracked]
+
+
+def changed_field_profile(new: DataFrame, old: DataFrame, key: str = "cpf", tracked=TRACKED_COLUMNS) -> DataFrame:
+    """Per tracked column: matched pairs in which it changed, all pairs and unchanged pairs.
+
+    No pair is formed.  Of a customer with n new and m old values in a column, the
+    n x m pairs that differ are all but those of equal values, which follow from
+    how often each value occurs on either side.  Pairs without any change agree in
+    the columns that both rows have, so rows are counted by these columns' values
+    for every combination of present columns that the customer's other side shows.
+    """
+    values = [c for c in tracked if c != key]
+    sides = []
+    for side, rows in enumerate((new, old)):
+        distinct = rows.where(F.col(key).isNotNull()).select(key, *_comparable(values)).groupBy(key, *values).agg(F.count(F.lit(1)).alias("n"))
+        present = sum((F.when(F.col(c).isNotNull(), F.lit(1 << k)).otherwise(F.lit(0)) for k, c in enumerate(values)), F.lit(0))
+        sides.append(distinct.withColumn("present", present).withColumn("side", F.lit(side)))
+    counts = [F.sum(F.when(F.col("side") == s, F.col("n")).otherwise(0)).alias(f"n{s}") for s in (0, 1)]
+
+    both = sides[0].unionByName(sides[1])
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in tracked]))
+    by_value = both.select(key, "side", "n", cells).where("value is not null").groupBy(key, "column_name", "value").agg(*counts)
+    changed = (
+        by_value.groupBy(key, "column_name")
+        .agg((F.sum("n0") * F.sum("n1") - F.sum(F.col("n0") * F.col("n1"))).alias("n_changed"), (F.sum("n0") * F.sum("n1")).alias("n_pairs"))
+        .groupBy("column_name").agg(F.sum("n_changed").alias("n_changed"), F.sum("n_pairs").alias("n_pairs"))
     )
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_changed")) for c in TRACKED_COLUMNS
-    ]))
-    return agg.select(stacked.alias("p"), "n_pairs", "n_unchanged_pairs").select(
-        "p.column_name", "p.n_changed", "n_pairs", "n_unchanged_pairs"
+
+    # What a customer's rows of one side have, at most 2^8 combinations, meets each row of the other side.
+    combinations = [s.groupBy(key).agg(F.collect_set("present").alias("others")) for s in sides]
+    alike = []
+    for side, rows in enumerate(sides):
+        met = rows.join(combinations[1 - side], key).withColumn("other", F.explode("others"))
+        common = F.col("present").bitwiseAND(F.col("other"))
+        masks = ("present", "other") if side == 0 else ("other", "present")
+        alike.append(met.select(
+            key, "side", "n", *[F.col(m).alias(f"has{k}") for k, m in enumerate(masks)],
+            *[F.when(common.bitwiseAND(F.lit(1 << k)) != 0, F.col(c)).alias(c) for k, c in enumerate(values)],
+        ))
+    unchanged = (
+        alike[0].unionByName(alike[1]).groupBy(key, "has0", "has1", *values).agg(*counts)
+        .agg(F.coalesce(F.sum(F.col("n0") * F.col("n1")), F.lit(0)).alias("n_unchanged_pairs"))
+    )
+
+    found = changed.agg(
+        F.coalesce(F.max(F.when(F.col("column_name") == key, F.col("n_pairs"))), F.lit(0)).alias("n_pairs"),
+        *[F.coalesce(F.max(F.when(F.col("column_name") == c, F.col("n_changed"))), F.lit(0)).alias(c) for c in tracked],
     )
+    stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_changed")) for c in tracked]))
+    return found.crossJoin(F.broadcast(unchanged)).select(stacked, "n_pairs", "n_unchanged_pairs")
 
 
 def reject_reason_counts(flagged: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ The three checks of a run are:
 
 :func:`validate_and_split` flags every row with sorted reasons, and the
 check results come from one aggregate over the same flagged rows, so the
-merge is evaluated once for the checks and both outputs when the caller
-persists the flagged frame.
+merge is evaluated once for the checks and the rows.
 """
 
 from __future__ import annotations
@@ -21,13 +20,13 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curato.functions.numeric import lenient_int
 from curato.schemas import CRITICAL_COLUMNS, HISTORY_TYPE, REQUIRED_COLUMNS, SILVER_COLUMNS
+from curato.sources.workspace import fresh_folder
 
 CHECK_SCHEMA = T.StructType([
     T.StructField("check", T.StringType()),
@@ -281,11 +280,14 @@ def checks_of(flagged: DataFrame, critical=CRITICAL_COLUMNS) -> DataFrame:
 
 
 def validate_and_split(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject") -> Validation:
-    """Flag a day's merged reviews and compute its three checks from the same persisted rows.
+    """Flag a day's merged reviews and compute its three checks from the same rows, which are stored once.
 
     A failed check never stops the run.  With ``on_duplicate='collapse'`` a
     duplicated id is published as its single merged row, while the duplicate
     check still reports it.
     """
-    flagged = curate(batch, history, on_duplicate).persist(StorageLevel.MEMORY_AND_DISK)
+    spark, path = batch.sparkSession, fresh_folder(batch.sparkSession, "validated")
+    rows = curate(batch, history, on_duplicate)
+    rows.write.parquet(path)
+    flagged = spark.read.schema(rows.schema).parquet(path)
     return Validation(flagged.drop("_dup", "_merged"), checks_of(flagged))

@@ -26,9 +26,8 @@ whole rows on the customer key more than it must:
   joined on it, so they share one partitioning.
 
 The three explicit join variants (full outer, broadcast, salted) return
-the same bag of pairs; the salted one spreads every key over buckets of
-the history and replicates the batch rows, so a hot key is worked on by
-many tasks.
+the same bag of pairs; the salted one counts the pairs of each key and
+splits those of hot keys over as many tasks as their number asks for.
 """
 
 from __future__ import annotations
@@ -111,26 +110,65 @@ def reconcile_join_broadcast(new: DataFrame, old: DataFrame, keys=("cpf",), max_
     return left.unionByName(old_only.select(*left.columns))
 
 
+def hot_keys(left: DataFrame, right: DataFrame, left_on: list[str], right_on: list[str], pieces: int, keep_left: bool = False) -> DataFrame:
+    """Keys that make more than one ``pieces``-th of all pairs: the columns ``_k0, _k1, ...``, then ``_parts`` and ``_split_left``.
+
+    There are fewer than ``pieces`` of them.  ``_parts`` says into how many tasks a
+    key's pairs should go, in proportion to their number; ``_split_left`` whether
+    the left side has more rows, which are then dealt out while the right side's
+    are copied.  With ``keep_left`` keys without a partner count too, and the left
+    side is always the one dealt out.
+    """
+    names = [f"_k{i}" for i in range(len(left_on))]
+
+    def counted(rows: DataFrame, on: list[str], name: str) -> DataFrame:
+        keys = rows.select(*[F.col(c).alias(k) for c, k in zip(on, names)]).where(_keys_present(names))
+        return keys.groupBy(*names).agg(F.count(F.lit(1)).alias(name))
+
+    both = counted(left, left_on, "_l").join(counted(right, right_on, "_r"), names, "left" if keep_left else "inner")
+    pairs = both.withColumn("_pairs", F.col("_l") * F.coalesce("_r", F.lit(1)))
+    total = F.broadcast(pairs.agg(F.sum("_pairs").alias("_all")))
+    share = F.col("_pairs") * pieces / F.col("_all")
+    split = F.lit(True) if keep_left else F.col("_l") >= F.col("_r")
+    return pairs.crossJoin(total).where(share > 1).select(*names, F.ceil(share).cast("int").alias("_parts"), split.alias("_split_left"))
+
+
+def _spread_join(left: DataFrame, right: DataFrame, left_on: list[str], right_on: list[str], pieces: int, how: str = "inner") -> DataFrame:
+    """Join two tables without common column names, each hot key's pairs spread over several tasks; other keys are joined as they are."""
+    hot = hot_keys(left, right, left_on, right_on, pieces, keep_left=how == "left")
+
+    def dealt(rows: DataFrame, on: list[str], split: Column, salt: str) -> DataFrame:
+        found = rows.join(F.broadcast(hot), reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_k{i}") for i, c in enumerate(on)]), "left")
+        own = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_parts")).cast("int"))
+        every = F.sequence(F.lit(0), F.col("_parts") - 1)
+        salts = F.when(F.col("_parts").isNull(), F.array(F.lit(0))).when(split, own).otherwise(every)
+        return found.select(*rows.columns, F.explode(salts).alias(salt))
+
+    a = dealt(left, left_on, F.col("_split_left"), "_salt_l")
+    b = dealt(right, right_on, ~F.col("_split_left"), "_salt_r")
+    match = reduce(lambda x, y: x & y, [F.col(x) == F.col(y) for x, y in zip([*left_on, "_salt_l"], [*right_on, "_salt_r"])])
+    return a.join(b, match, how).drop("_salt_l", "_salt_r")
+
+
 def _salted_pairs(n: DataFrame, o: DataFrame, keys, buckets: int) -> DataFrame:
-    """Inner pairs on ``keys``, each formed in the bucket of its history row."""
-    salted_old = o.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in o.columns]), F.lit(buckets)))
-    spread_new = n.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return spread_new.join(salted_old, _key_match(keys) & (spread_new["_salt"] == salted_old["_salt"]), "inner").drop("_salt")
+    """Inner pairs on ``keys``, those of hot keys formed by several tasks."""
+    return _spread_join(n, o, [NEW + k for k in keys], [OLD + k for k in keys], buckets)
 
 
 def _spread_left_join(many: DataFrame, one: DataFrame, keys, buckets: int) -> DataFrame:
-    """Left join with a table that has one row per key, which is repeated so that each key's rows spread over ``buckets`` tasks."""
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), F.lit(buckets)))
-    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    """Left join with a table that has one row per key; the rows of hot keys spread over several tasks."""
+    renamed = one.select(*[F.col(k).alias("_one_" + k) for k in keys], *[c for c in one.columns if c not in keys])
+    return _spread_join(many, renamed, list(keys), ["_one_" + k for k in keys], buckets, "left").drop(*["_one_" + k for k in keys])
 
 
 def reconcile_join_salted(new: DataFrame, old: DataFrame, keys=("cpf",), buckets: int = 10) -> DataFrame:
-    """The :func:`reconcile_join` bag with every key spread over ``buckets`` salt buckets.
+    """The :func:`reconcile_join` bag with the pairs of hot keys spread over several tasks.
 
-    Each history row gets one bucket from a hash of its values; each batch
-    row is replicated into every bucket, so every (new, old) pair meets in
-    exactly one bucket: no pair is lost or doubled, for any bucket count.
+    The pairs of each key are counted first.  A key with more than one
+    ``buckets``-th of all pairs is split in proportion to its number: the rows of
+    its larger side each go to one part, chosen by a hash of their values, and
+    those of the smaller side to all parts, so every pair meets exactly once, for
+    any bucket count.  Rows of other keys are neither copied nor moved otherwise.
     Unpaired rows of either side come from anti joins against the other
     side's distinct keys and appear once.  The result is the same on every
     run and carries no salt column.
@@ -210,9 +248,9 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
     """The per-id pieces of the merge: (newest new side ``n``, newest paired old side ``o``, row count), history.
 
     ``new_rows`` may pass the batch already collapsed by :func:`collapse_copies`.
-    With ``salt_buckets`` above 1 every key's pairs are spread over so many
-    buckets: history rows get one from a hash of their values, batch rows are
-    replicated into all.  Otherwise splitting a hot key is left to adaptive execution.
+    With ``salt_buckets`` above 1 the pairs of keys that make more than one such
+    part of all pairs are spread over several tasks (see :func:`hot_keys`).
+    Otherwise splitting a hot key is left to adaptive execution.
     """
     keys = list(keys)
     collapsed = new_rows if new_rows is not None else collapse_copies(batch)

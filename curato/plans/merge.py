@@ -16,6 +16,7 @@ from curato.plans import tables
 from curato.plans.tables import DEFAULT_RUN_DATE
 from curato.schemas import TRACKED_COLUMNS
 from curato.sources.bronze import bronze_day_from_log
+from curato.sources.customer_store import CustomerStore
 from curato.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,8 @@ def snapshot_struct(spark: SparkSession, folder: str, run_date: str = DEFAULT_RU
 
 
 def changed_field_profile(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return changed_field_profile_op(matched_pairs(spark, folder, run_date))
+    columns = TRACKED_COLUMNS
+    return changed_field_profile_op(*_sides(spark, folder, run_date, columns, columns))
 
 
 def _batch_history(spark, folder, run_date, keep_odate=False):
@@ -123,3 +125,20 @@ def hot_key_merge(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_
     if salted.count() != adaptive.count() or not salted.exceptAll(adaptive).isEmpty():
         raise ValueError("the salted and the adaptive match gave different rows")
     return adaptive
+
+
+def customer_history_store(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE, buckets: int | None = None) -> DataFrame:
+    """Store the curated history by customer, match the day's reviews with it, and return what it holds for the day's customers.
+
+    The last load day comes in by itself, as it does every day.  The match's
+    result is stored too; it equals :func:`merge_with_history`.
+    """
+    history = tables.prior_history(spark, folder, run_date, keep_odate=True)
+    last = history.agg(F.max("odate")).first()[0]
+    store = CustomerStore(spark, fresh_folder(spark, "customer-store"), buckets)
+    if last is not None:
+        store.add(history.where(F.col("odate") < last))
+        store.add(history.where(F.col("odate") == last))
+    batch = tables.standardized_batch(spark, folder, run_date)
+    rc.merge_with_history(batch, store.before(run_date)).write.parquet(fresh_folder(spark, "merged-from-store"))
+    return store.of_customers(batch, run_date)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curato.operators import quality as q
@@ -9,6 +11,9 @@ from curato.operators.reconcile import merge_with_history
 from curato.plans import tables
 from curato.plans.tables import DEFAULT_RUN_DATE
 from curato.schemas import SILVER_COLUMNS
+from curato.sources.workspace import fresh_folder
+
+log = logging.getLogger(__name__)
 
 
 def _batch(spark, folder, run_date):
@@ -76,8 +81,19 @@ def run_checks(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DAT
     return q.checks_of(flagged_rows(spark, folder, run_date))
 
 
+def validated_run(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE, on_duplicate: str = "reject") -> q.Validation:
+    """The day's flagged rows and the results of its three checks, from one evaluation of the merge."""
+    return q.validate_and_split(_batch(spark, folder, run_date), tables.prior_history(spark, folder, run_date), on_duplicate)
+
+
 def validate_and_split(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return flagged_rows(spark, folder, run_date).select(*SILVER_COLUMNS, "reject_reasons", "valid")
+    """The day's rows with their reject reasons; the results of the run's checks go to a table of their own and to the log."""
+    run = validated_run(spark, folder, run_date)
+    path = fresh_folder(spark, "checks")
+    run.checks.write.parquet(path)
+    for check in spark.read.parquet(path).collect():
+        log.info("%s: %s %s", check.check, check.code, check.message)
+    return run.rows.select(*SILVER_COLUMNS, "reject_reasons", "valid")
 
 
 def validate_collapse_duplicates(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

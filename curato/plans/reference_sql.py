@@ -555,7 +555,35 @@ SELECT * FROM ({CHECK_DUPLICATES})
 UNION ALL SELECT * FROM ({CHECK_NULLS})
 UNION ALL SELECT * FROM ({CHECK_TYPES})"""
 
+CUSTOMER_HISTORY_STORE = f"""
+SELECT * FROM silver_snapshots
+WHERE odate < '{RUN_DATE}' AND cpf IN (SELECT cpf FROM review_drops WHERE odate = '{RUN_DATE}')"""
+
+_VERSION_VALUES = cols(["customer_id", "cpf", "app", "rating", "timestamp", "comment", "app_version", "os_version", "os", "segmento"])
+REVIEW_VERSIONS = f"""
+WITH d AS (
+  SELECT DISTINCT id, odate, customer_id, cpf, url_decode(replace(app, '+', '%2B')) AS app, {lenient_int('rating')} AS rating,
+         "timestamp", {normalize('comment')} AS comment, app_version, os_version, os
+  FROM silver_snapshots WHERE id IS NOT NULL),
+r AS (SELECT *, {segment_of('app')} AS segmento FROM d),
+s AS (SELECT id, odate, row({_VERSION_VALUES}) AS state, {_VERSION_VALUES} FROM r),
+c AS (SELECT *, lag(state) OVER (PARTITION BY id ORDER BY odate) IS DISTINCT FROM state AS changed FROM s),
+v AS (SELECT *, CAST(sum(CAST(changed AS INTEGER)) OVER (PARTITION BY id ORDER BY odate) AS INTEGER) AS version FROM c),
+g AS (SELECT id, version, min(odate) AS valid_from, count(*) AS n_days, {_VERSION_VALUES} FROM v GROUP BY ALL)
+SELECT id, version, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, n_days, {_VERSION_VALUES} FROM g"""
+
+# Exact figures, which the estimates equal while two months of an app have fewer than 1,000 customers.
+LOST_CUSTOMERS = f"""
+WITH r AS (SELECT DISTINCT {FOLDER} AS app, left(odate, 6) AS month, cpf FROM review_drops WHERE cpf IS NOT NULL),
+n AS (SELECT *, strftime(strptime(month || '01', '%Y%m%d') + INTERVAL 1 MONTH, '%Y%m') AS next_month FROM r)
+SELECT n.app, n.month, CAST(count(*) AS DOUBLE) AS est_customers, CAST(count(*) FILTER (WHERE r.cpf IS NULL) AS DOUBLE) AS est_lost
+FROM n LEFT JOIN r ON r.app = n.app AND r.cpf = n.cpf AND r.month = n.next_month
+WHERE n.month < (SELECT max(left(odate, 6)) FROM review_drops) GROUP BY n.app, n.month"""
+
 REFERENCE_SQL.update({
+    "customer_history_store": CUSTOMER_HISTORY_STORE,
+    "review_versions": REVIEW_VERSIONS,
+    "lost_customers": LOST_CUSTOMERS,
     "run_checks": RUN_CHECKS,
     "transliterate_udf": TRANSLITERATE_UDF,
     "failure_report": FAILURE_REPORT,

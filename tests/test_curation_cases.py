@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import random
 
+from pyspark.sql import functions as F
+
+from curato.operators import reconcile as rc
+from curato.operators.monitoring import changed_field_profile
 from curato.operators.quality import checks_of, curate
 from curato.operators.reconcile import merge_keep_unmatched, merge_with_history, survivorship_merge
 from curato.operators.reporting import check_tally, run_report, validity_counts
 from curato.operators.quality import run_summary
+from curato.plans.quality import validated_run
+from curato.schemas import CRITICAL_COLUMNS, TRACKED_COLUMNS
 from tests.data import batch_df, batch_row, edge_case_tables, history_df, history_row
 
 
@@ -110,3 +117,29 @@ def test_hot_key_salting_gives_the_same_merge(spark):
     for buckets in (2, 5):
         salted = merge_with_history(batch, history, salt_buckets=buckets)
         assert sorted(map(repr, salted.collect())) == plain
+
+
+def test_changes_are_counted_without_pairs(spark):
+    """The counts equal those over all pairs, with a hot key, NULLs in every column and repeated rows."""
+    rng = random.Random(6)
+    choices = {"rating": [None, "5", "5.0", "n/a", "4"], "comment": [None, "", "A"], "os": [None, "iOS", "ios"], "customer_id": [None, "7"]}
+
+    def rows(make, n):
+        return [make(f"r{i}", rng.choice(["hot", "hot", "hot", "x", "y", None]), **{c: rng.choice(v) for c, v in choices.items()}) for i in range(n)]
+
+    new, old = batch_df(spark, rows(batch_row, 80)).select(*TRACKED_COLUMNS), history_df(spark, rows(history_row, 90)).select(*TRACKED_COLUMNS)
+    pairs = rc.detect_changes(rc._prefixed(new, "new_").join(rc._prefixed(old, "old_"), F.expr("new_cpf = old_cpf"))).collect()
+    got = {r.column_name: (r.n_changed, r.n_pairs, r.n_unchanged_pairs) for r in changed_field_profile(new, old).collect()}
+    assert got == {c: (sum(c in p.changed_columns for p in pairs), len(pairs), sum(not p.changed for p in pairs)) for c in TRACKED_COLUMNS}
+    assert {tuple(r)[1:] for r in changed_field_profile(new.limit(0), old).collect()} == {(0, 0, 0)}
+
+
+def test_rows_and_checks_come_from_one_run(spark, sf001):
+    run = validated_run(spark, sf001)
+    codes = {c.check: (c.code, c.n_offending) for c in run.checks.collect()}
+    rows = run.rows.where("id is not null").cache()
+    duplicated = rows.where("array_contains(reject_reasons, 'duplicate')").count()
+    missing = [c for c in CRITICAL_COLUMNS if not rows.where(F.col(c).isNull()).isEmpty()]
+    assert codes["duplicate_check"] == ((409, duplicated) if duplicated else (200, 0))
+    assert codes["null_check"] == ((400, len(missing)) if missing else (200, 0))
+    assert set(codes) == {"duplicate_check", "null_check", "type_consistency_check"}
