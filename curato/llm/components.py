@@ -10,8 +10,9 @@ from curato.llm.common import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node of `links` (a, b): rows (node, root), the root being its smallest node.
 
-    Every round hands each node the smallest root among its neighbours and then
-    follows the roots' own roots, so chains shorten by half or more.  All state
+    Every round hands each node the smallest root among its neighbours, which it
+    passes on to its former root, and then follows the roots' own roots, so chains
+    shorten by half or more.  All state
     lives in stored tables; the driver only sees how many nodes changed.
     Both joins read stored tables, which lets Spark split a hub's links over tasks.
     No links give no rows.
@@ -29,9 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.min("root").alias("root"), F.min(F.when(F.col("own"), F.col("root"))).alias("before")),
             "hooked",
         )
-        above = hooked.select(F.col("node").alias("root"), F.col("root").alias("higher"))
+        told = hooked.where("root < before").select(F.col("before").alias("node"), "root", F.lit(None).cast(hooked.schema["before"].dataType))
+        passed = stored(hooked.select("node", "root", "before").union(told).groupBy("node").agg(F.min("root").alias("root"), F.min("before").alias("before")), "passed")
+        above = passed.select(F.col("node").alias("root"), F.col("root").alias("higher"))
         roots = stored(
-            hooked.join(above, "root", "left")
+            passed.join(above, "root", "left")
             .select("node", F.least("root", "higher").alias("root"), "before"),
             "roots",
         )

@@ -9,7 +9,9 @@ thus reported by its place in the text itself.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -69,16 +71,18 @@ _SPELLED = rf"\b(?:plus\s+)?(?:{_WORDS})(?:[\s,-]+(?:{_WORDS}))*\b"
 #: A single spelled digit counts as one after or before these.
 _AFTER = re.compile(rf"(?:[0-9+]|\b(?:dot|{_WORDS}))[\s,()\[\]{{}}<>.-]*\Z", re.I)
 _BEFORE = re.compile(rf"[\s,()\[\]{{}}<>.-]*(?:[0-9]|(?:dot|{_WORDS})\b)", re.I)
-_WORD_AT = r"\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)+)"
-_BRACKET_AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
-_BRACKET_DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
-_WORD_DOT = r"(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])"
+# Runs of spaces and of letters are entered at their start only, and never given back, so that long ones take linear time.
+_WORD_AT = r"(?<!\s)\s++at\s++(?=[a-z0-9-]++(?:\s++dot\s++[a-z0-9-]++)+)"
+_BRACKET_AT = r"(?<!\s)\s*+[\[({<]\s*+at\s*+[\])}>]\s*+"
+_BRACKET_DOT = r"(?<!\s)\s*+[\[({<]\s*+dot\s*+[\])}>]\s*+"
+_WORD_DOT = r"(?<=[a-z0-9])\s++dot\s++(?=[a-z0-9])"
 _WIDE = "[！-～]"
+_LETTER = "[^\\W！-～]"
 _DISGUISE = re.compile(
     f"(?P<spelled>{_SPELLED})|(?P<at>{_BRACKET_AT}|{_WORD_AT})|(?P<dot>{_BRACKET_DOT}|{_WORD_DOT})|(?P<wide>{_WIDE})"
-    f"|(?P<mixed>\\w*[{''.join(LOOKALIKES)}]\\w*)", re.I,
+    f"|(?P<mixed>(?<!{_LETTER}){_LETTER}*[{''.join(LOOKALIKES)}]{_LETTER}*+)", re.I,
 )
-_HINT = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]|\sdot\s|\b(?:%s)[\s,().-]+(?:[0-9]|(?:%s)\b)|[0-9+][\s,().-]*(?:%s)\b" % ((_WORDS,) * 3), re.I)
+_HINT = re.compile(r"[\[({<]\s*+(?:at|dot)\s*+[\])}>]|\sdot\s|\b(?:%s)[\s,().-]++(?:[0-9]|(?:%s)\b)|[0-9+][\s,().-]*+(?:%s)\b" % ((_WORDS,) * 3), re.I)
 _FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}]|{_WIDE}")
 
 
@@ -128,10 +132,12 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     found = [(*span, False) for span in plain_spans(text)]
     if undone := undisguise(text):
         clear, starts, ends = undone
-        taken = [(a, b) for _, a, b, _ in found]
+        taken = sorted((a, b) for _, a, b, _ in found)
+        firsts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
         for kind, a, b in plain_spans(clear):
             span = starts[a], ends[b - 1]
-            if all(span[1] <= x or span[0] >= y for x, y in taken):
+            # Of the finds that start before this one ends, none may reach into it.
+            if reach[bisect_left(firsts, span[1])] <= span[0]:
                 found.append((kind, *span, True))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 

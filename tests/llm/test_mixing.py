@@ -10,16 +10,17 @@ from curato.llm.mixing import fit_rates, mix_to_targets
 TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
-def test_expected_tokens_match_the_targets(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    labelled = docs.join(spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id"), "doc_id").select("doc_id", F.col("lang").alias("domain"))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_true_domains_get_their_shares(spark, sf001, size):
+    """Token shares by the true language, not by the classifier's own opinion."""
+    folder = sf001.replace("sf0.01", size)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labelled = docs.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id"), "doc_id").select("doc_id", F.col("lang").alias("domain"))
     rates = mix_to_targets(docs, labelled, TARGETS).cache()
-    totals = rates.agg(*[F.sum(F.col(d) * F.col("rate") * F.col("tokens")) for d in TARGETS]).first()
-    assert [t / sum(totals) for t in totals] == pytest.approx(list(TARGETS.values()), abs=0.002)
     assert rates.count() == docs.count() and rates.where("rate < 0").isEmpty()
-    best = rates.join(docs.where("n_chars > 200"), "doc_id").withColumn("top", F.greatest(*TARGETS))
-    right = F.coalesce(*[F.when(F.col("lang") == d, F.col(d) == F.col("top")) for d in TARGETS])
-    assert best.agg(F.avg(right.cast("int"))).first()[0] > 0.9
+    taken = rates.join(docs.select("doc_id", "lang"), "doc_id").groupBy("lang").agg(F.sum(F.col("rate") * F.col("tokens")).alias("n")).collect()
+    total = sum(r.n for r in taken)
+    assert {r.lang: r.n / total for r in taken} == pytest.approx(TARGETS, abs=0.02)
     assert abs(rates.agg(F.sum("copies") / F.sum("rate")).first()[0] - 1) < 0.1
 
 

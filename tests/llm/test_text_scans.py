@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import random
 import re
 
@@ -80,3 +82,13 @@ def test_odd_rows(spark):
     assert sorted(len(r.spans) for r in with_personal_data(docs).collect()) == [0, 0, 0, 0, 1, 1]
     assert [(r.doc_id, r.license, r.start) for r in scan_licenses(docs).collect()] == [(1, "MIT", 0), (2, "MIT", 0)]
     assert with_personal_data(docs.limit(0)).collect() == scan_licenses(docs.limit(0)).collect() == []
+
+
+def test_long_runs_beside_a_disguise_take_linear_time():
+    # Made-up texts; each used to take hours.
+    n = 1_000_000
+    texts = ["a" * n + "а@x.com", "one" + " " * n + "[at] x", "1" * n + " five five", "deadbeef01" * (n // 10) + " аb", "aａ" * (n // 2), "a@b.co " * 60_000 + "x (at) y dot com"]
+    started = time.monotonic()
+    found = [find_spans(text) for text in texts]
+    assert time.monotonic() - started < 60
+    assert found[0] == [("email", 0, n + 7, True)] and found[1:5] == [[], [], [], []] and len(found[5]) == 60_001
