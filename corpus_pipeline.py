@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, folder), where `folder` holds the other tables,
 and works on all documents that the stage before it kept.  All stages but the
 last return the columns of `documents`.  NULL and empty texts pass through the
-stages like other short texts; rows that share a doc_id stay or go together.
+stages like other short texts; after the first stage, rows that share a doc_id stay or go together.
 """
 
 from __future__ import annotations
@@ -16,15 +16,23 @@ from curato.plans.tables import table
 from curato.sources.workspace import fresh_folder
 
 
+def unused(columns: list[str], name: str) -> str:
+    """`name`, with underscores until no column has it."""
+    while name.lower() in {c.lower() for c in columns}:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the documents that the quality classifier rejects."""
-    model = jobs.fit_quality(spark, folder, docs)
-    return quality.with_quality_score(docs, model, score_col="quality_score").where(F.col("quality_score") >= jobs.GOOD).select(*docs.columns)
+    """Without the documents that the quality classifier rejects; each row is judged by its own text."""
+    model, score = jobs.fit_quality(spark, folder, docs), unused(docs.columns, "quality_score")
+    return quality.with_quality_score(docs, model, score_col=score).where(F.col(score) >= jobs.GOOD).select(*docs.columns)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """`docs` without the ids in `dropped`; the ids are written first, so that Spark knows whether they are few enough to send around."""
-    return docs.join(stored(dropped.select(F.col("doc_id").alias("dropped")).distinct(), "dropped"), F.col("doc_id") == F.col("dropped"), "left_anti")
+    gone = stored(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +49,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents repeated until the languages have their shares of the tokens; each stays at least once."""
     rates = mixing.mix_to_targets(docs, jobs.languages(spark, folder, docs), jobs.LANGUAGE_SHARES, min_rate=1.0)
-    more = stored(rates.where("copies > 1 and doc_id is not null").select(F.col("doc_id").alias("repeated"), "copies"), "copies")
-    copies = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))).alias("copy")
-    return docs.join(more, F.col("doc_id") == F.col("repeated"), "left").select(*[docs[c] for c in docs.columns], copies).select(*docs.columns)
+    more = stored(rates.where("copies > 1 and doc_id is not null").select("doc_id", "copies"), "copies")
+    copy = F.explode(F.sequence(F.lit(1), F.coalesce(more["copies"], F.lit(1)))).alias(unused(docs.columns, "copy"))
+    return docs.join(more, docs["doc_id"] == more["doc_id"], "left").select(*[docs[c] for c in docs.columns], copy).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
