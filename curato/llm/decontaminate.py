@@ -12,6 +12,7 @@ large to broadcast is searched in blocks.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -23,6 +24,8 @@ SHORT_SEEDS = ("1111", "10111", "11011", "11101")
 PASSAGE = 16
 #: Benchmark words that are broadcast at a time, about.
 BLOCK_WORDS = 500_000
+#: Words after which a text may start over and still count as repeating itself.
+PERIOD = 8
 
 
 def words_of(text: Column) -> Column:
@@ -42,16 +45,31 @@ def _seeds(shortest: int) -> list[tuple[str, int, int]]:
     return [s for s in seeds if s[2] >= shortest]
 
 
+def _inside_repetition(words: str, at: str) -> Column:
+    """Whether the text repeats itself both before and after position `at`, as in a long run of one word.
+
+    Such positions need no search: laying the ends of two repetitions on each other
+    makes at least as many words agree as laying their middles on each other, and
+    there would be as many hits as the product of their lengths.
+    """
+    span = max(map(len, SEEDS))
+    here = F.slice(words, F.col(at) + 1, span)
+    before = [(F.col(at) >= d) & (F.slice(words, F.greatest(F.col(at) - d, F.lit(0)) + 1, span) == here) for d in range(1, PERIOD + 1)]
+    after = [F.slice(words, F.col(at) + d + 1, span) == here for d in range(1, PERIOD + 1)]
+    return reduce(or_, before) & reduce(or_, after)
+
+
 def _hits(docs: DataFrame, items: DataFrame, seeds: list[tuple[str, int, int]], reach: int, similarity: float) -> DataFrame:
     seeded = items.select("item_id", "item_words", F.explode(F.sequence(F.lit(0), F.size("item_words") - 1)).alias("item_at"))
-    seeded = seeded.select("item_id", "item_at", F.inline(F.array(*[
+    seeded = seeded.where(~_inside_repetition("item_words", "item_at")).select("item_id", "item_at", F.inline(F.array(*[
         F.struct(F.lit(k).alias("seed"), ((F.col("item_at") + len(s) <= F.size("item_words")) & F.size("item_words").between(least, most)).alias("fits"),
                  _seed_hash(k, s, "item_words", "item_at").alias("hash"))
         for k, (s, least, most) in enumerate(seeds)
-    ]))).where("fits").select("item_id", "item_at", "hash")
+    ]))).where("fits").groupBy("hash").agg(F.collect_list(F.struct("item_id", "item_at")).alias("places"))
     at = docs.select("doc", "words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))).alias("at"))
     hashed = at.select("doc", "words", "at", F.explode(F.array(*[_seed_hash(k, s, "words", "at") for k, (s, _, _) in enumerate(seeds)])).alias("hash"))
-    met = hashed.join(F.broadcast(seeded), "hash").join(F.broadcast(items), "item_id")
+    places = F.when(~_inside_repetition("words", "at"), F.col("places"))
+    met = hashed.join(F.broadcast(seeded), "hash").select("doc", "words", "at", F.inline(places)).join(F.broadcast(items), "item_id")
     span = max(map(len, SEEDS))
     aligned = met.select(
         "doc", "item_id", "words", "item_words", (F.col("at") - F.col("item_at")).alias("shift"),

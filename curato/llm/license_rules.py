@@ -31,6 +31,13 @@ SENTENCES = {
     "gpl2-grant": "* is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "lgpl3-named": "* licensed under the gnu lesser general public license version 3",
     "lgpl3-grant": "* is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl21-named": "* licensed under the gnu lesser general public license version 2 1",
+    "lgpl21-grant": "* is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "agpl3-named": "* licensed under the gnu affero general public license version 3",
+    "agpl3-grant": "* is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "boost-named": "distributed under the boost software license version 1 0",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license the software to use reproduce display distribute execute and transmit the software and to prepare derivative works of the software and to permit third parties to whom the software is furnished to do so all subject to the following",
     "mpl2-named": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-named": "* licensed under cc by 4 0",
     "cc-by-sa-named": "* licensed under cc by sa 4 0",
@@ -44,10 +51,6 @@ SENTENCES = {
     "cc-by-nc-sa-titled": "* licensed under a creative commons attribution noncommercial sharealike 4 0 international license",
     "cc0-named": "* released under cc0 1 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
-    "spdx-mit": "spdx license identifier mit",
-    "spdx-apache2": "spdx license identifier apache 2 0",
-    "spdx-bsd3": "spdx license identifier bsd 3 clause",
-    "spdx-gpl3": "spdx license identifier gpl 3 0 or later",
 }
 
 #: Sentences in order, and the licence they make; earlier rules are tried first.
@@ -63,6 +66,13 @@ RULES = [
     (("gpl-grant",), "GPL-3.0-or-later"),
     (("gpl2-grant",), "GPL-2.0-or-later"),
     (("lgpl3-grant",), "LGPL-3.0-or-later"),
+    (("lgpl21-grant",), "LGPL-2.1-or-later"),
+    (("agpl3-grant",), "AGPL-3.0-or-later"),
+    (("zlib-grant",), "Zlib"),
+    (("boost-grant",), "BSL-1.0"),
+    (("boost-named",), "BSL-1.0"),
+    (("lgpl21-named",), "LGPL-2.1"),
+    (("agpl3-named",), "AGPL-3.0"),
     (("gpl3-named",), "GPL-3.0"),
     (("gpl2-named",), "GPL-2.0"),
     (("lgpl3-named",), "LGPL-3.0"),
@@ -84,8 +94,4 @@ RULES = [
     (("cc-by-nc-sa-titled",), "CC-BY-NC-SA-4.0"),
     (("cc0-named",), "CC0-1.0"),
     (("unlicense",), "Unlicense"),
-    (("spdx-mit",), "MIT"),
-    (("spdx-apache2",), "Apache-2.0"),
-    (("spdx-bsd3",), "BSD-3-Clause"),
-    (("spdx-gpl3",), "GPL-3.0-or-later"),
 ]

@@ -3,7 +3,8 @@
 The known licence sentences are looked up in the normalised text, wherever a
 sentence or a line starts.  The sequence of identifiers that this gives is matched
 against the licences' rules, so that one sentence which several licences share
-does not name a licence by itself.
+does not name a licence by itself.  A sentence that is denied ("not licensed
+under ...") doesn't count.  SPDX tags are read as the expressions that they are.
 """
 
 from __future__ import annotations
@@ -23,6 +24,15 @@ MAX_GAP = 3
 _WORD = re.compile(r"[a-z0-9]+")
 #: Sentences end at these signs before white space, and at blank lines.
 _END = re.compile(r"[.:;!?](?=\s|$)|\n[ \t#*/;-]*(?=\n)")
+#: A denial that reaches up to the sentence after it, as in "is no longer".
+_DENIAL = re.compile(r"(?:\b(?:not|never|no longer)|n['’]t)\b[\w\s]*$")
+_ID = r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?"
+#: A tag that names licences by their SPDX identifiers, joined by AND, OR and WITH.
+_TAG = re.compile(rf"\bspdx-license-identifier:[ \t]*(\(*{_ID}\)*(?:[ \t]+(?:and|or|with)[ \t]+\(*{_ID}\)*)*)", re.IGNORECASE)
+#: One identifier of a tag; the one after WITH is an exception to the licence before it.
+_TAGGED = re.compile(rf"(with[ \t]+)?({_ID})", re.IGNORECASE)
+_NOT_LICENSES = {"and", "or", "none", "noassertion"}
+_SPELLING = {license.lower(): license for _, license in RULES}
 #: Every known sentence holds one of these words.
 _HINTS = ("licen", "redistribut", "permission", "warrant", "copyright", "liable", "cc0", "public domain")
 #: Words that `*` stands for, at most.
@@ -61,6 +71,8 @@ def _known(text: str, low: str) -> list[tuple[int, int, str]]:
         for k in range(first, max(first - before, 0) - 1, -1):
             start = cuts[bisect_right(cuts, words[k][0]) - 1]
             if k == 0 or words[k - 1][1] <= start:
+                if _DENIAL.search(low[start: words[first][0]]):
+                    break
                 part = text[start:end]
                 found.append((start + len(part) - len(part.lstrip()), start + len(part.rstrip()), name))
                 break
@@ -71,6 +83,15 @@ def _known(text: str, low: str) -> list[tuple[int, int, str]]:
     return known
 
 
+def _tagged(text: str) -> list[tuple[str, int, int]]:
+    """The licences that SPDX tags name, whether or not their sentences are known."""
+    return [
+        (_SPELLING.get(m[2].lower(), m[2]), *m.span(2))
+        for tag in _TAG.finditer(text) for m in _TAGGED.finditer(text, *tag.span(1))
+        if not m[1] and m[2].lower() not in _NOT_LICENSES
+    ]
+
+
 def find_licenses(text: str | None) -> list[tuple[str, int, int]]:
     """The licences of a text: (licence, start, end) in order, places counted in characters.  NULL and empty texts have none."""
     low = (text or "").lower()
@@ -89,7 +110,7 @@ def find_licenses(text: str | None) -> list[tuple[str, int, int]]:
                 break
         else:
             at += 1
-    return licenses
+    return sorted(licenses + _tagged(text), key=lambda found: found[1:])
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,19 @@ def test_odd_rows(spark):
     assert found(spark, [], items) == set()
 
 
+def test_texts_that_repeat_themselves(spark):
+    """Runs of one word or phrase are found wherever they lie, and long ones don't multiply the work."""
+    rest = prose(12)
+    items = [(1, "ha " * 200), (2, "one two three " * 70), (3, "so " * 40 + " ".join(rest))]
+    docs = [
+        (1, "ha " * 100_000), (2, " ".join(prose(30)) + " ha" * 30 + " " + " ".join(prose(30))), (3, "ha " * 9),
+        (4, "two three one " * 30_000), (5, "three one " * 500), (6, "so " * 90 + " ".join(rest)), (7, "ha " * 60 + "x " + "ha " * 60),
+    ]
+    start = time.monotonic()
+    assert found(spark, docs, items) == {(1, 1), (2, 1), (4, 2), (6, 3), (7, 1)}
+    assert time.monotonic() - start < 60
+
+
 def test_every_whole_item_of_the_tables_is_found(spark, sf001):
     docs, bench = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     whole = docs.join(F.broadcast(bench.select("item_id", F.col("text").alias("passage"))), F.expr("contains(text, passage)"))

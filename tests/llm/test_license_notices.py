@@ -63,6 +63,22 @@ copyright notice and this permission notice appear in all copies.""",
     "gpl3-named": "This program is licensed under the GNU General Public License, version 3.",
     "gpl2-named": "This program is licensed under the GNU General Public License, version 2.",
     "lgpl3-named": "This library is licensed under the GNU Lesser General Public License, version 3.",
+    "lgpl21-named": "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl21-grant": GPL.format(";", "Lesser ", ";", "2.1"),
+    "agpl3-named": "This program is licensed under the GNU Affero General Public License, version 3.",
+    "agpl3-grant": GPL.format(":", "Affero ", ",", 3),
+    "zlib-grant": """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+""",
+    "boost-named": "Distributed under the Boost Software License, Version 1.0.",
+    "boost-grant": """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, and to prepare derivative works of the
+Software, and to permit third-parties to whom the Software is furnished to
+do so, all subject to the following:
+""",
     "mpl2-named": """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
@@ -80,10 +96,6 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "cc-by-nc-sa-titled": CC.format("-NonCommercial-ShareAlike"),
     "cc0-named": "Released under CC0 1.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
-    "spdx-mit": "SPDX-License-Identifier: MIT",
-    "spdx-apache2": "SPDX-License-Identifier: Apache-2.0",
-    "spdx-bsd3": "SPDX-License-Identifier: BSD-3-Clause",
-    "spdx-gpl3": "SPDX-License-Identifier: GPL-3.0-or-later",
 }
 
 
@@ -98,4 +110,34 @@ def test_published_notices_are_found(names, license, sign):
 
 
 def test_sentences_inside_others_do_not_count():
-    assert find_licenses("SPDX-License-Identifier: MIT-0\nNothing here is licensed under the MIT license of old.") == []
+    text = "SPDX-License-Identifier: MIT-0\nNothing here is licensed under the MIT license of old."
+    assert [license for license, _, _ in find_licenses(text)] == ["MIT-0"]
+
+
+@pytest.mark.parametrize("expression, licenses", [
+    ("MIT", ["MIT"]),
+    ("apache-2.0", ["Apache-2.0"]),
+    ("GPL-2.0-only", ["GPL-2.0-only"]),
+    ("MPL-2.0 */", ["MPL-2.0"]),
+    ("GPL-3.0-or-later.", ["GPL-3.0-or-later"]),
+    ("MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("(LGPL-2.1+ AND BSD-3-Clause) OR MIT -->", ["LGPL-2.1+", "BSD-3-Clause", "MIT"]),
+    ("GPL-2.0-or-later WITH Classpath-exception-2.0", ["GPL-2.0-or-later"]),
+    ("NOASSERTION", []),
+    ("", []),
+])
+def test_tags_are_read_as_expressions(expression, licenses):
+    text = f"// SPDX-License-Identifier: {expression}\nimport os"
+    found = find_licenses(text)
+    assert [license for license, _, _ in found] == licenses
+    assert all(text[start:end].lower() == license.lower() for license, start, end in found)
+
+
+@pytest.mark.parametrize("text, licenses", [
+    ("This is not licensed under the MIT license.", []),
+    ("The code isn't licensed under the MIT license.", []),
+    ("It is no longer released under the MIT license.", []),
+    ("If not stated otherwise, this is licensed under the MIT license.", ["MIT"]),
+])
+def test_denied_licences_do_not_count(text, licenses):
+    assert [license for license, _, _ in find_licenses(text)] == licenses
