@@ -119,6 +119,30 @@ def latest_review_state(silver: DataFrame) -> DataFrame:
                       "n_versions", "first_odate")
 
 
+def version_impact(reviews: DataFrame) -> DataFrame:
+    """How stars change when a customer's next review of an app is about another version of it.
+
+    ``reviews`` has one row per review.  One row per (app, app_version) that
+    customers moved to.  A customer's reviews are compared within each day, and
+    each day's first review with the last one of the customer's day before it, so
+    that a key with many reviews is never sorted in one piece.
+    """
+    keys, order = ["cpf", "app"], F.struct("timestamp", "id")
+    rated = reviews.select(
+        *keys, "timestamp", "id", F.substring("timestamp", 1, 10).alias("day"),
+        F.struct("app_version", lenient_int("rating").alias("stars")).alias("now"),
+    ).where("now.stars is not null")
+    within = rated.select(*keys, "now", F.lag("now").over(Window.partitionBy(*keys, "day").orderBy("timestamp", "id")).alias("before"))
+    days = rated.groupBy(*keys, "day").agg(F.min_by("now", order).alias("now"), F.max_by("now", order).alias("last"))
+    between = days.select(*keys, "now", F.lag("last").over(Window.partitionBy(*keys).orderBy("day")).alias("before"))
+    change = F.col("now.stars") - F.col("before.stars")
+    moves = within.unionByName(between).where(F.col("before").isNotNull() & ~F.col("now.app_version").eqNullSafe(F.col("before.app_version")))
+    return moves.groupBy("app", F.col("now.app_version").alias("app_version")).agg(
+        F.count(F.lit(1)).alias("n_moves"), F.count_if(change > 0).alias("n_up"), F.count_if(change < 0).alias("n_down"),
+        F.avg(change).alias("avg_change"),
+    )
+
+
 def silver_integrity_audit(silver: DataFrame) -> DataFrame:
     """Per odate: NULL ids, rows of repeated ids, incomplete rows, uncastable ratings, and ok."""
     incomplete = F.lit(False)

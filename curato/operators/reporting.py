@@ -142,12 +142,14 @@ def run_report(
     owner: dict[str, str] | None = None,
     source: dict[str, str] | None = None,
     application_id: str | None = None,
+    stages: dict[str, int] | None = None,
 ) -> DataFrame:
     """One-row success report of a run from its :func:`run_summary`, with the whole document as JSON.
 
     Nothing is aggregated again: the summary row already holds the counts,
     the check inputs and the segments, so the report is a projection.
-    NULL fields are kept in the JSON text.
+    NULL fields are kept in the JSON text.  ``stages``, the measured work of the
+    run, becomes the member of that name; without it there is none.
     """
     from curato.operators.quality import check_structs
 
@@ -187,6 +189,7 @@ def run_report(
         _labels_struct(source).alias("source"),
         F.struct(F.col("start_ts").alias("start"), F.col("end_ts").alias("end")).alias("_ts"),
         F.col("report_ts").alias("timestamp"),
+        *([F.struct(*[F.lit(value).cast("long").alias(name) for name, value in stages.items()]).alias("stages")] if stages else []),
     )
     return row.select(
         F.lit(run_date).alias("run_date"),

@@ -42,6 +42,11 @@ def latest_review_state(spark: SparkSession, folder: str) -> DataFrame:
     return mo.latest_review_state(tables.silver_snapshots(spark, folder))
 
 
+def version_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether customers rate an app better or worse once they use another version of it."""
+    return mo.version_impact(mo.latest_review_state(tables.silver_snapshots(spark, folder)))
+
+
 def silver_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return mo.silver_integrity_audit(tables.silver_snapshots(spark, folder))
 

@@ -580,7 +580,17 @@ SELECT n.app, n.month, CAST(count(*) AS DOUBLE) AS est_customers, CAST(count(*)
 FROM n LEFT JOIN r ON r.app = n.app AND r.cpf = n.cpf AND r.month = n.next_month
 WHERE n.month < (SELECT max(left(odate, 6)) FROM review_drops) GROUP BY n.app, n.month"""
 
+VERSION_IMPACT = f"""
+WITH l AS (SELECT * FROM silver_snapshots WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY odate DESC) = 1),
+s AS (SELECT id, cpf, app, app_version, "timestamp", {lenient_int('rating')} AS stars FROM l),
+p AS (SELECT *, lag(app_version) OVER w AS version_before, lag(stars) OVER w AS stars_before
+      FROM s WHERE stars IS NOT NULL WINDOW w AS (PARTITION BY cpf, app ORDER BY "timestamp", id))
+SELECT app, app_version, count(*) AS n_moves, count(*) FILTER (WHERE stars > stars_before) AS n_up,
+       count(*) FILTER (WHERE stars < stars_before) AS n_down, avg(stars - stars_before) AS avg_change
+FROM p WHERE stars_before IS NOT NULL AND app_version <> version_before GROUP BY app, app_version"""
+
 REFERENCE_SQL.update({
+    "version_impact": VERSION_IMPACT,
     "customer_history_store": CUSTOMER_HISTORY_STORE,
     "review_versions": REVIEW_VERSIONS,
     "lost_customers": LOST_CUSTOMERS,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,11 +58,12 @@ def write_split_outputs(flagged: DataFrame, silver_root: str, quarantine_root: s
     """
     valid = F.size("reject_reasons") == 0
     source = flagged.observe(observation, *observed_columns) if observation is not None else flagged
-    # The two writes are jobs of their own and run side by side.
+    # The two writes are jobs of their own and run side by side, in the caller's job group.
+    write_partition = inheritable_thread_target(flagged.sparkSession)(write_daily_partition)
     with ThreadPoolExecutor(2) as pool:
         writes = [
-            pool.submit(write_daily_partition, source.where(valid), silver_root, day, SILVER_COLUMNS),
-            pool.submit(write_daily_partition, flagged.where(~valid), quarantine_root, day,
+            pool.submit(write_partition, source.where(valid), silver_root, day, SILVER_COLUMNS),
+            pool.submit(write_partition, flagged.where(~valid), quarantine_root, day,
                         SILVER_COLUMNS + ["reject_reasons"], QUARANTINE_SCHEMA),
         ]
         for write in writes:
