@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["review_drops", "silver_snapshots", "job_runs", "stage_reports", "run_log_docs"]
+TABLES = ["review_drops", "partner_drops", "silver_snapshots", "job_runs", "stage_reports", "run_log_docs"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
