@@ -3,8 +3,9 @@
 The transform of a text lists, in the order of its suffixes, the byte before
 each; here it is the two bytes before each, which halves the rounds.  Two
 transforms are merged by refining how their rows interleave: sorting the rows of
-one round by their bytes, ties kept, puts them in the order of two more leading bytes.  After `depth` rounds, rows with the same first `depth` bytes
-form an interval, whichever text they come from.
+one round by their bytes, ties kept, puts them in the order of two more leading
+bytes.  The same rounds tell which neighbours share those bytes, so in the end rows
+with the same first `depth` bytes form an interval, whichever text they come from.
 """
 
 from __future__ import annotations
@@ -23,40 +24,37 @@ def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return order, pairs[order - 2 + n * (order < 2)]
 
 
-def merge(first: np.ndarray, second: np.ndarray, depth: int) -> np.ndarray:
-    """How the rows of two transforms interleave: for every merged row, whether it comes from the second one."""
-    from_second = np.arange(len(first) + len(second)) >= len(first)
-    before = np.empty(len(from_second), np.uint16)
-    for _ in range(depth // 2):
-        before[np.flatnonzero(~from_second)], before[np.flatnonzero(from_second)] = first, second
-        from_second = from_second[np.argsort(before, kind="stable")]
-    return from_second
-
+def merge(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """How the rows of two transforms interleave: for every merged row, whether it comes from the second one, and its interval.
 
-def _common(text: np.ndarray, depth: int) -> list[np.ndarray]:
-    """The `depth` bytes from every place of the ring, as numbers of 8 bytes each."""
-    ring = np.concatenate([text, np.resize(text, depth + 8)]).astype(np.uint64)
-    word = np.zeros(len(text) + depth, np.uint64)
-    for k in range(8):
-        word = (word << np.uint64(8)) | ring[k: k + len(word)]
-    return [word[at: at + len(text)] >> np.uint64(8 * max(0, at + 8 - depth)) for at in range(0, depth, 8)]
+    Rows of one interval start with the same `depth` bytes.  Each round splits the
+    intervals of the round before: rows stay together if the two bytes that it puts
+    in front are equal and what follows those was in one interval.
+    """
+    n = len(first) + len(second)
+    from_second = np.arange(n) >= len(first)
+    interval = np.zeros(n, np.int32)
+    before = np.empty(n, np.uint16)
+    new = np.zeros(n, bool)
+    for _ in range(depth // 2):
+        before[~from_second], before[from_second] = first, second
+        order = np.argsort(before, kind="stable")
+        from_second, before, interval = from_second[order], before[order], interval[order]
+        np.not_equal(interval[1:], interval[:-1], out=new[1:])
+        new[1:] |= before[1:] != before[:-1]
+        np.cumsum(new, out=interval)
+    return from_second, interval
 
 
 def repeated_intervals(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For every place of the two texts, the number of the class of places that continue with the same `depth` bytes.
 
-    `depth` is an even number.  A class is an interval of merged rows whose common prefixes are long enough.
+    `depth` is an even number.  A class is an interval of merged rows.
     """
     if not len(first) or not len(second):
         raise ValueError("both texts must have bytes")
     (order_a, bwt_a), (order_b, bwt_b) = transform(first, depth), transform(second, depth)
-    from_second = merge(bwt_a, bwt_b, depth)
-    row = np.empty(len(from_second), np.int64)
-    row[~from_second], row[from_second] = order_a, order_b + len(first)
-    new = np.zeros(len(row), bool)
-    for words in zip(_common(first, depth), _common(second, depth)):
-        word = np.concatenate(words)[row]
-        new[1:] |= word[1:] != word[:-1]
-    number = np.empty(len(row), np.int64)
-    number[row] = np.cumsum(new)
-    return number[: len(first)], number[len(first):]
+    from_second, interval = merge(bwt_a, bwt_b, depth)
+    numbers = np.empty(len(first), np.int64), np.empty(len(second), np.int64)
+    numbers[0][order_a], numbers[1][order_b] = interval[~from_second], interval[from_second]
+    return numbers

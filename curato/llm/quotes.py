@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from curato.llm.common import stored
 
-#: A part of a message names it without further context if it has this many characters for each different text that holds it.
+#: A part that stands in several different texts names one of them without further context if it has this many characters
+#: for each text beyond the first; greetings and the like don't.  A part of one text always names it.
 MIN_PART = 16
 
 _MARKS = r"^((?:[ \t]*>)*)[ \t]?(.*)$"
@@ -100,7 +101,7 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     pairs = _holders(several.join(context, "message_id").select("message_id", "own", pair), "pairs")
     told = stored(shared.join(near, "message_id").select("message_id", "kind", "length", "near_length", pair), "told").join(pairs, "key")
 
-    votes = met.where((F.col("kind") != "part") | (F.col("length") >= MIN_PART * F.col("texts"))).withColumn("near_length", F.lit(0)).unionByName(told, allowMissingColumns=True)
+    votes = met.where((F.col("kind") != "part") | (F.col("length") >= MIN_PART * (F.col("texts") - 1))).withColumn("near_length", F.lit(0)).unionByName(told, allowMissingColumns=True)
     # Whole numbers, so that the order of adding up can't change the choice.
     weight = F.floor(1000 * F.col("length") * (1 + F.col("near_length") / (F.col("near_length") + 100)) / F.col("texts"))
     return (

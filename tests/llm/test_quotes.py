@@ -23,6 +23,13 @@ def test_parts_of_messages(spark):
     }) == {3: 1, 4: 1, 5: 1, 7: 2}
 
 
+def test_short_lines_of_one_message_name_it(spark):
+    assert parents(spark, {
+        1: "Hello,\n\nthe plan for today:\nTea at 4?\nThen a walk.", 2: "Hello,\n\nwho has my hat?",
+        3: "Yes!\n> Tea at 4?", 4: "Not me.\n> my hat", 5: "Hello!\n> Hello,",
+    }) == {3: 1}
+
+
 def test_copies_are_told_apart_by_what_they_quote(spark):
     assert parents(spark, {
         1: "Where is the ladder?", 2: "Who has the drill?\n\nI need it on Sunday.",
