@@ -26,6 +26,8 @@ PASSAGE = 16
 BLOCK_WORDS = 500_000
 #: Words after which a text may start over and still count as repeating itself.
 PERIOD = 8
+#: Positions of a document that are searched from one piece of it.
+PIECE_WORDS = 256
 
 
 def words_of(text: Column) -> Column:
@@ -59,6 +61,23 @@ def _inside_repetition(words: str, at: str) -> Column:
     return reduce(or_, before) & reduce(or_, after)
 
 
+def pieces(docs: DataFrame, reach: int) -> DataFrame:
+    """The documents (doc, words) in pieces (doc, words, start, first_at, last_at), so that a row stays small however long its document is.
+
+    `start` is the place of the piece's first word in the document.  The positions
+    from `first_at` to `last_at` of a piece are its own; around them it holds all
+    words that a search at these positions looks at.
+    """
+    before, after = max(reach, PERIOD), max(map(len, SEEDS)) + max(reach, PERIOD)
+    last = F.greatest(F.size("words") - 1, F.lit(0))
+    cut = docs.select("doc", "words", last.alias("last"), F.explode(F.sequence(F.lit(0), last, F.lit(PIECE_WORDS))).alias("own"))
+    start = F.greatest(F.col("own") - before, F.lit(0))
+    return cut.select(
+        "doc", F.slice("words", start + 1, F.lit(before + PIECE_WORDS + after)).alias("words"), start.alias("start"),
+        (F.col("own") - start).alias("first_at"), (F.least(F.col("own") + PIECE_WORDS - 1, F.col("last")) - start).alias("last_at"),
+    )
+
+
 def _hits(docs: DataFrame, items: DataFrame, seeds: list[tuple[str, int, int]], reach: int, similarity: float) -> DataFrame:
     seeded = items.select("item_id", "item_words", F.explode(F.sequence(F.lit(0), F.size("item_words") - 1)).alias("item_at"))
     seeded = seeded.where(~_inside_repetition("item_words", "item_at")).select("item_id", "item_at", F.inline(F.array(*[
@@ -66,13 +85,13 @@ def _hits(docs: DataFrame, items: DataFrame, seeds: list[tuple[str, int, int]],
                  _seed_hash(k, s, "item_words", "item_at").alias("hash"))
         for k, (s, least, most) in enumerate(seeds)
     ]))).where("fits").groupBy("hash").agg(F.collect_list(F.struct("item_id", "item_at")).alias("places"))
-    at = docs.select("doc", "words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))).alias("at"))
-    hashed = at.select("doc", "words", "at", F.explode(F.array(*[_seed_hash(k, s, "words", "at") for k, (s, _, _) in enumerate(seeds)])).alias("hash"))
+    at = pieces(docs, reach).select("doc", "words", "start", F.explode(F.sequence("first_at", "last_at")).alias("at"))
+    hashed = at.select("doc", "words", "start", "at", F.explode(F.array(*[_seed_hash(k, s, "words", "at") for k, (s, _, _) in enumerate(seeds)])).alias("hash"))
     places = F.when(~_inside_repetition("words", "at"), F.col("places"))
-    met = hashed.join(F.broadcast(seeded), "hash").select("doc", "words", "at", F.inline(places)).join(F.broadcast(items), "item_id")
+    met = hashed.join(F.broadcast(seeded), "hash").select("doc", "words", F.col("start").alias("piece_at"), "at", F.inline(places)).join(F.broadcast(items), "item_id")
     span = max(map(len, SEEDS))
     aligned = met.select(
-        "doc", "item_id", "words", "item_words", (F.col("at") - F.col("item_at")).alias("shift"),
+        "doc", "item_id", "words", "item_words", "piece_at", (F.col("at") - F.col("item_at")).alias("shift"),
         F.greatest(F.lit(0), F.col("item_at") - reach).alias("first"),
         F.least(F.size("item_words"), F.col("item_at") + span + reach).alias("end"),
     )
@@ -82,7 +101,7 @@ def _hits(docs: DataFrame, items: DataFrame, seeds: list[tuple[str, int, int]],
     )
     # All words around the seed, and each stretch of them that is long enough for a passage.
     width = F.least(F.lit(PASSAGE), F.col("end") - F.col("first"))
-    compared = aligned.select("doc", "item_id", "shift", "first", "end", width.alias("width"), agree.alias("agree")).where(F.size("agree") >= similarity * F.col("width"))
+    compared = aligned.select("doc", "item_id", (F.col("piece_at") + F.col("shift")).alias("item_start"), "first", "end", width.alias("width"), agree.alias("agree")).where(F.size("agree") >= similarity * F.col("width"))
     stretch = lambda start, length: F.struct(
         (F.size(F.filter("agree", lambda k: (k >= start) & (k < start + length))) / length).alias("similarity"), start.alias("start"), (start + length).alias("end"),
     )
@@ -91,10 +110,10 @@ def _hits(docs: DataFrame, items: DataFrame, seeds: list[tuple[str, int, int]],
         F.transform(F.sequence(F.col("first"), F.greatest(F.col("first"), F.col("end") - F.col("width"))), lambda start: stretch(start, F.col("width"))),
     )
     return (
-        compared.select("doc", "item_id", "shift", F.inline(F.filter(stretches, lambda x: x["similarity"] >= similarity)))
+        compared.select("doc", "item_id", "item_start", F.inline(F.filter(stretches, lambda x: x["similarity"] >= similarity)))
         .groupBy("doc", "item_id")
-        .agg(F.max("similarity").alias("similarity"), F.greatest(F.min(F.col("start") + F.col("shift")), F.lit(0)).alias("first_word"),
-             F.max(F.col("end") + F.col("shift")).alias("end_word"))
+        .agg(F.max("similarity").alias("similarity"), F.greatest(F.min(F.col("start") + F.col("item_start")), F.lit(0)).alias("first_word"),
+             F.max(F.col("end") + F.col("item_start")).alias("end_word"))
     )
 
 

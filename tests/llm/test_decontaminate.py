@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from curato.llm.decontaminate import find_contamination
+from curato.llm.decontaminate import PIECE_WORDS, find_contamination, pieces
 
 RNG = random.Random(5)
 
@@ -82,3 +82,21 @@ def test_every_whole_item_of_the_tables_is_found(spark, sf001):
     got = {(r.doc_id, r.item_id) for r in find_contamination(docs, bench).collect()}
     assert expected and expected <= got
     assert len(got - expected) <= len(expected) // 20
+
+
+def test_rows_stay_small_in_long_documents(spark):
+    words = list(range(5000))
+    docs = spark.createDataFrame([(1, words), (2, words[:3]), (3, [])], "doc long, words array<long>")
+    own = {1: [], 2: [], 3: []}
+    for r in pieces(docs, reach=8).collect():
+        assert len(r.words) < 2 * PIECE_WORDS and r.words == words[r.start: r.start + len(r.words)]
+        own[r.doc] += range(r.start + r.first_at, r.start + r.last_at + 1)
+    assert {k: sorted(v) for k, v in own.items()} == {1: words, 2: [0, 1, 2], 3: [0]}
+
+
+def test_passages_across_pieces_keep_their_places(spark):
+    item = prose(40)
+    starts = [PIECE_WORDS * k + d for k, d in enumerate((0, -1, -20, -39, -45, 1))]
+    docs = [(i, " ".join(prose(at) + item + prose(400))) for i, at in enumerate(starts)]
+    got = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (r.similarity, r.first_word, r.end_word) for r in got.collect()} == {i: (1.0, max(at, 0), max(at, 0) + 40) for i, at in enumerate(starts)}
