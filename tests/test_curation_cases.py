@@ -14,6 +14,7 @@ from curato.operators.reporting import check_tally, run_report, validity_counts
 from curato.operators.quality import run_summary
 from curato.plans.quality import validated_run
 from curato.schemas import CRITICAL_COLUMNS, TRACKED_COLUMNS
+from curato.plans.stage_metrics import StageMeter
 from tests.data import batch_df, batch_row, edge_case_tables, history_df, history_row
 
 
@@ -119,6 +120,25 @@ def test_hot_key_salting_gives_the_same_merge(spark):
         assert sorted(map(repr, salted.collect())) == plain
 
 
+def test_histories_of_a_busy_customer_are_not_shuffled(spark):
+    # Invented rows: 300 new reviews of one customer meet 300 earlier ones.
+    history = history_df(spark, [history_row(f"h{i}", "HOT", timestamp=f"2024-01-01T{i:03}", comment=f"EARLIER {i * 7919}") for i in range(300)])
+    batch = batch_df(spark, [batch_row(f"n{i}", "HOT") for i in range(300)])
+    meter = StageMeter(spark)
+    sizes = [len(r.historical_data) for r in merge_with_history(batch, history).collect()]
+    meter.close()
+    assert sizes == [300] * 300
+    assert meter.metrics()["shuffleBytesWritten"] < 1_000_000
+
+
+def test_reviews_with_several_customers_keep_all_histories(spark):
+    # Invented rows: one id comes with two customers, with none, and twice with one.
+    history = history_df(spark, [history_row(f"h{c}{i}", c, comment=f"{c}{i}") for c in "AB" for i in range(3)])
+    batch = batch_df(spark, [batch_row("x", "A"), batch_row("x", "B", segmento="pj"), batch_row("x", None), batch_row("x", "A", comment="A1"), batch_row("y", "B")])
+    got = {r.id: [(s.comment, s.segmento) for s in r.historical_data] for r in merge_with_history(batch, history).collect()}
+    assert got == {"x": [("A0", "pf"), ("A1", "pf"), ("A2", "pf"), ("B0", "pj"), ("B1", "pj"), ("B2", "pj")], "y": [("B0", "pf"), ("B1", "pf"), ("B2", "pf")]}
+
+
 def test_changes_are_counted_without_pairs(spark):
     """The counts equal those over all pairs, with a hot key, NULLs in every column and repeated rows."""
     rng = random.Random(6)
