@@ -1,9 +1,9 @@
 """Merge Burrows-Wheeler transforms and find what their texts repeat, without sorting the suffixes of both texts anew.
 
 The transform of a text lists, in the order of its suffixes, the byte before
-each; here it is the two bytes before each, which halves the rounds.  Two
+each; here it is the several bytes before each, which saves rounds.  Two
 transforms are merged by refining how their rows interleave: sorting the rows of
-one round by their bytes, ties kept, puts them in the order of two more leading
+one round by their bytes, ties kept, puts them in the order of that many more leading
 bytes.  The same rounds tell which neighbours share those bytes, so in the end rows
 with the same first `depth` bytes form an interval, whichever text they come from.
 """
@@ -12,36 +12,54 @@ from __future__ import annotations
 
 import numpy as np
 
+_BYTE = np.uint64(8)
 
-def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of `text` (read as a ring) in the order of the `depth` (an even number) bytes from there, and the two bytes before each."""
+
+def round_bytes(rows: int) -> int:
+    """Bytes that a round can sort by: with the row's number they fill 64 bits."""
+    return (64 - rows.bit_length()) // 8
+
+
+def _sorted_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of `keys`, and the keys in that order; sorting keys and places as one number is much faster than `argsort`."""
+    bits = np.uint64(len(keys).bit_length())
+    packed = (keys << bits) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & np.uint64((1 << int(bits)) - 1)).view(np.int64), packed >> bits
+
+
+def transform(text: np.ndarray, depth: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of `text` (read as a ring) in the order of the `depth` bytes from there, and the `width` bytes before each as a number."""
     n = len(text)
-    ring = np.concatenate([text, np.resize(text, depth + 1)]).astype(np.uint16)
-    pairs = (ring[:-1] << 8) | ring[1:]
-    order = np.arange(n, dtype=np.int32)
-    for at in range(depth - 2, -2, -2):
-        order = order[np.argsort(pairs[at: at + n][order], kind="stable")]
-    return order, pairs[order - 2 + n * (order < 2)]
+    ring = np.concatenate([text, np.resize(text, depth + width)])
+    codes = np.zeros(n + depth + 1, np.uint64)
+    for k in range(width):
+        codes = (codes << _BYTE) | ring[k: k + len(codes)]
+    order = np.arange(n)
+    for end in range(depth, 0, -width):
+        at = max(0, end - width)
+        order = order[_sorted_rows(codes[at: at + n][order] >> np.uint64(8 * (width - end + at)))[0]]
+    return order, codes[(order - width) % n]
 
 
-def merge(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(first: np.ndarray, second: np.ndarray, depth: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """How the rows of two transforms interleave: for every merged row, whether it comes from the second one, and its interval.
 
     Rows of one interval start with the same `depth` bytes.  Each round splits the
-    intervals of the round before: rows stay together if the two bytes that it puts
+    intervals of the round before: rows stay together if the bytes that it puts
     in front are equal and what follows those was in one interval.
     """
     n = len(first) + len(second)
     from_second = np.arange(n) >= len(first)
-    interval = np.zeros(n, np.int32)
-    before = np.empty(n, np.uint16)
+    interval = np.zeros(n, np.int64)
+    before = np.empty(n, np.uint64)
     new = np.zeros(n, bool)
-    for _ in range(depth // 2):
+    for left in range(depth, 0, -width):
         before[~from_second], before[from_second] = first, second
-        order = np.argsort(before, kind="stable")
-        from_second, before, interval = from_second[order], before[order], interval[order]
+        order, keys = _sorted_rows(before & np.uint64((1 << 8 * min(width, left)) - 1))
+        from_second, interval = from_second[order], interval[order]
         np.not_equal(interval[1:], interval[:-1], out=new[1:])
-        new[1:] |= before[1:] != before[:-1]
+        new[1:] |= keys[1:] != keys[:-1]
         np.cumsum(new, out=interval)
     return from_second, interval
 
@@ -49,12 +67,13 @@ def merge(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray
 def repeated_intervals(first: np.ndarray, second: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For every place of the two texts, the number of the class of places that continue with the same `depth` bytes.
 
-    `depth` is an even number.  A class is an interval of merged rows.
+    A class is an interval of merged rows.
     """
     if not len(first) or not len(second):
         raise ValueError("both texts must have bytes")
-    (order_a, bwt_a), (order_b, bwt_b) = transform(first, depth), transform(second, depth)
-    from_second, interval = merge(bwt_a, bwt_b, depth)
+    width = round_bytes(len(first) + len(second))
+    (order_a, bwt_a), (order_b, bwt_b) = transform(first, depth, width), transform(second, depth, width)
+    from_second, interval = merge(bwt_a, bwt_b, depth, width)
     numbers = np.empty(len(first), np.int64), np.empty(len(second), np.int64)
     numbers[0][order_a], numbers[1][order_b] = interval[~from_second], interval[from_second]
     return numbers

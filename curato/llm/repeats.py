@@ -201,7 +201,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns rows (`id_col`, n_bytes, n_removed, n_spans, kept): the text's UTF-8
     bytes, how many go, in how many runs, and the bytes that stay.  Strings are
     judged on the texts as given, not on what is left of them, and never reach
-    from one text into another.  `length` is an even number from 16 up.  NULL texts are empty.  Documents with the same
+    from one text into another.  `length` is a number from 16 up.  NULL texts are empty.  Documents with the same
     id don't remove from each other; those with a NULL id come after all others.
     """
     blocks = stored(

@@ -44,6 +44,15 @@ def test_merged_transforms_group_equal_strings():
     assert len(set.union(*classes.values())) == len(classes)
 
 
+def test_merged_transforms_at_depths_that_rounds_do_not_divide():
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(97, 99, 400, np.uint8), rng.integers(97, 99, 150, np.uint8)
+    for depth in (1, 7, 11, 13):
+        found = [c for part in repeated_intervals(a, b, depth) for c in part.tolist()]
+        strings = [np.resize(np.roll(text, -i), depth).tobytes() for text in (a, b) for i in range(len(text))]
+        assert len(set(zip(strings, found))) == len(set(strings)) == len(set(found))
+
+
 def test_planted_passages_and_odd_texts(spark):
     rng = random.Random(4)
 
