@@ -28,9 +28,9 @@ from curato.llm.grammar import Grammar, compress, expand, expansions
 from curato.llm.wordcache import encoder
 
 #: Ids after which a shard is closed; with the longest text it bounds a task's memory.
-SHARD_IDS = 1 << 22
+SHARD_IDS = 1 << 21
 #: Characters that are encoded at a time, about.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 _SHARD = (
     "first_id long, place int, total long, doc_ids binary, sizes binary, starts binary, vocabulary int, width int, "
     "rules binary, lengths binary, symbols binary"

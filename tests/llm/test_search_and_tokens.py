@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import numpy as np
 from curato.llm import topk
 from curato.llm.quotes import conversations
 from curato.llm.grammar import compress, expand, expansions, read_range
-from curato.llm.tokens import read_tokens, write_tokens
+from curato.llm.tokens import SHARD_IDS, read_tokens, write_tokens
 
 
 def test_top_k_equals_all_products(spark, monkeypatch):
@@ -60,6 +61,15 @@ def test_grammar_round_trip():
             assert (read_range(g, table, k, 2, 900) == ids[a:b][2:900]).all()
 
 
+def test_a_shard_is_compressed_in_little_memory():
+    ids = (np.random.default_rng(1).zipf(1.3, SHARD_IDS) % 49_000).astype(np.uint32)
+    tracemalloc.start()
+    compress(ids, np.arange(0, SHARD_IDS + 1, 512), 49_152)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, sf0001, scratch):
     from tokenizers import Tokenizer
 
