@@ -11,6 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Pairs that are looked up at a time, so that they stay in the processor's cache.
+PART = 1 << 16
+
+
 def _slot(pairs: np.ndarray) -> np.ndarray:
     """A 20-bit hash of each pair."""
     if pairs.dtype == np.uint32:
@@ -30,15 +34,14 @@ class Grammar:
     starts: np.ndarray
 
 
-def _frequent_pairs(pairs: np.ndarray, least: int, most: int) -> np.ndarray:
-    """The most frequent values of `pairs`, at most `most` of them, each seen `least` times or more."""
-    ordered = np.sort(pairs)
-    cuts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(cuts, len(ordered)))
-    often = np.flatnonzero(counts >= least)
-    if len(often) > most:
-        often = often[np.argsort(-counts[often], kind="stable")[:most]]
-    return ordered[cuts[often]]
+def _frequent_pairs(ordered: np.ndarray, least: int, most: int) -> np.ndarray:
+    """The most frequent of the sorted values `ordered`, at most `most` of them, each seen `least` times or more."""
+    # A value that is still the same `least - 1` places on is seen often enough.
+    often = ordered[: 1 - least][ordered[least - 1:] == ordered[: 1 - least]] if least > 1 else ordered
+    cuts = np.flatnonzero(np.concatenate([[True], often[1:] != often[:-1]])) if len(often) else np.zeros(0, np.int64)
+    if len(cuts) > most:
+        cuts = cuts[np.argsort(-np.diff(np.append(cuts, len(often))), kind="stable")[:most]]
+    return often[cuts]
 
 
 def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int, rounds: int = 12, least: int = 16) -> Grammar:
@@ -53,25 +56,35 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int, rounds: int =
     half = np.dtype(wide).itemsize * 8
     code = np.uint32 if wide is np.uint16 else np.uint64
     symbols, rules = ids.astype(wide), np.zeros((0, 2), wide)
-    first = np.zeros(len(ids) + 1, bool)
-    first[starts] = True
-    first = first[:-1]
+    lengths = np.zeros(0, np.uint32)
+    filled = np.diff(starts) > 0
+    begins = np.asarray(starts[:-1])[filled]
     for _ in range(rounds):
         if len(symbols) < 2 or len(rules) >= room:
             break
-        pairs = (symbols[:-1].astype(code) << code(half)) | symbols[1:]
-        inside = ~first[1:]
-        chosen = _frequent_pairs(pairs[inside], least, min(room - len(rules), max(256, room // 4)))
+        pairs = symbols[:-1].astype(code)
+        pairs <<= code(half)
+        pairs |= symbols[1:]
+        # No rule has the highest number yet, so this pair stands for none; it sorts last.
+        pairs[begins[1:] - 1] = np.iinfo(code).max
+        ordered = np.sort(pairs)
+        chosen = _frequent_pairs(ordered[: len(pairs) - len(begins[1:])], least, min(room - len(rules), max(256, room // 4)))
         if not len(chosen):
             break
         # A pair's place in a small table; of pairs that share a place the most frequent one is kept.
-        slots = np.zeros(1 << 20, np.int32)
+        slots = np.zeros(1 << 20, np.int16 if len(chosen) < 1 << 15 else np.int32)
         place = _slot(chosen)
         slots[place[::-1]] = np.arange(len(chosen), 0, -1)
-        rank = slots[_slot(pairs)] - 1
-        at = np.flatnonzero((rank >= 0) & inside)
-        at = at[chosen[rank[at]] == pairs[at]]
-        rank = rank[at]
+        at, rank = [], []
+        for begin in range(0, len(pairs), PART):
+            part = pairs[begin: begin + PART]
+            found = slots[_slot(part)]
+            here = np.flatnonzero(found)
+            found = found[here].astype(np.int64) - 1
+            same = chosen[found] == part[here]
+            at.append(here[same] + begin)
+            rank.append(found[same])
+        at, rank = np.concatenate(at), np.concatenate(rank)
         # Of overlapping pairs in a row, every other one is replaced, from the left.
         run = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1] + 1])) if len(at) else at
         nth = np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))
@@ -79,14 +92,14 @@ def compress(ids: np.ndarray, starts: np.ndarray, first_rule: int, rounds: int =
         seen = np.bincount(rank, minlength=len(chosen)) > 0
         used, rank = np.flatnonzero(seen), (np.cumsum(seen) - 1)[rank]
         symbols[at] = (first_rule + len(rules) + rank).astype(wide)
-        rules = np.concatenate([rules, np.stack([chosen[used] >> code(half), chosen[used] & code((1 << half) - 1)], 1).astype(wide)])
+        added = np.stack([chosen[used] >> code(half), chosen[used] & code((1 << half) - 1)], 1).astype(wide)
+        # An id has length 1; the table's first entry stands for all of them.
+        sizes = np.append(np.uint32(1), lengths)[np.maximum(added.astype(np.int64) - first_rule + 1, 0)]
+        rules, lengths = np.concatenate([rules, added]), np.concatenate([lengths, sizes.sum(1, dtype=np.uint32)])
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, first = symbols[keep], first[keep]
-    lengths = np.ones(len(rules), np.uint32)
-    for k, pair in enumerate(rules.astype(np.int64) - first_rule):
-        lengths[k] = sum(int(lengths[x]) if x >= 0 else 1 for x in pair)
-    begins, filled = np.flatnonzero(first), np.diff(starts) > 0
+        symbols = symbols[keep]
+        begins = begins - np.searchsorted(at, begins)
     at = np.full(len(starts), len(symbols), np.int64)
     at[:-1][filled] = begins
     # An empty sequence starts where the next one does.

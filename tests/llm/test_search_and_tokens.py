@@ -11,7 +11,9 @@ import numpy as np
 from curato.llm import topk
 from curato.llm.quotes import conversations
 from curato.llm.grammar import compress, expand, expansions, read_range
+from curato.llm.jobs import tokenizer_file
 from curato.llm.tokens import SHARD_IDS, read_tokens, write_tokens
+from curato.llm.wordcache import CachedEncoder
 
 
 def test_top_k_equals_all_products(spark, monkeypatch):
@@ -70,6 +72,23 @@ def test_a_shard_is_compressed_in_little_memory():
     assert peak < 100 << 20
 
 
+def test_new_pieces_are_encoded_together():
+    # Made-up words with marks, digits, capitals, accents and combining accents.
+    texts = [" ".join(f"w{k}% {k}-été's" for k in range(500)), "Ça e\u0301t \u0301x İstanbul\u2003ΣΑΣ", "", " ", "a\tb \u00a0 c", "straße, naïf. über,,x 你好 \u0085"]
+    encoder = CachedEncoder(tokenizer_file())
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    given, tokenizer = [], encoder.tokenizer
+
+    class Counting:
+        def __getattr__(self, name):
+            return lambda some, **options: given.extend(some) or getattr(tokenizer, name)(some, **options)
+
+    encoder.tokenizer = Counting()
+    ids, sizes = encoder.encode(texts)
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
+    assert len(given) == 1
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, sf0001, scratch):
     from tokenizers import Tokenizer
 
