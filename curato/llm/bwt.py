@@ -31,14 +31,29 @@ def _sorted_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def transform(text: np.ndarray, depth: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of `text` (read as a ring) in the order of the `depth` bytes from there, and the `width` bytes before each as a number."""
     n = len(text)
-    ring = np.concatenate([text, np.resize(text, depth + width)])
-    codes = np.zeros(n + depth + 1, np.uint64)
+    ring = np.concatenate([text, np.resize(text, 2 * width)])
+    codes = np.zeros(n + width, np.uint64)
     for k in range(width):
         codes = (codes << _BYTE) | ring[k: k + len(codes)]
-    order = np.arange(n)
-    for end in range(depth, 0, -width):
-        at = max(0, end - width)
-        order = order[_sorted_rows(codes[at: at + n][order] >> np.uint64(8 * (width - end + at)))[0]]
+    known = min(width, depth)
+    order, keys = _sorted_rows(codes[:n] >> np.uint64(8 * (width - known)))
+    bits = n.bit_length()
+    # Ranks by the first `known` bytes, those from several places side by side, give the order by as many times more bytes.
+    several = max(2, (64 - bits) // bits)
+    while known < depth:
+        rank = np.empty(n, np.uint64)
+        rank[order] = np.cumsum(np.append(False, keys[1:] != keys[:-1]), dtype=np.uint64)
+        reach = min(depth, several * known)
+        ranks = [np.roll(rank, -min(at, reach - known)) for at in range(0, reach, known)]
+        if (len(ranks) + 1) * bits <= 64:
+            packed = ranks[0]
+            for more in ranks[1:]:
+                packed = (packed << np.uint64(bits)) | more
+            order, keys = _sorted_rows(packed)
+        else:
+            order = np.lexsort(ranks[::-1])
+            keys = np.cumsum(np.append(False, np.any([r[order][1:] != r[order][:-1] for r in ranks], axis=0)))
+        known = reach
     return order, codes[(order - width) % n]
 
 

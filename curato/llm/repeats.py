@@ -30,7 +30,9 @@ from curato.llm.common import stored
 #: Bytes of text in a block and in the strings that one task compares, about.
 BLOCK_BYTES = 3 << 20
 #: Bytes of stretches whose transforms are merged at a time, about.
-COMPARED_BYTES = 1 << 17
+COMPARED_BYTES = 1 << 15
+#: Bytes that are hashed at a time, so that they stay in the processor's cache.
+PART = 1 << 14
 ANCHOR = 16
 #: Stands between documents; no UTF-8 text holds this byte.
 GAP = 0xFF
@@ -55,11 +57,42 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _names(data: np.ndarray, start: np.ndarray, stop: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """A hash of each stretch's bytes and anchor, from sums of byte codes times powers of an odd number."""
-    powers = np.cumprod(np.full(len(data) + 1, _ODD), dtype=np.uint64)
-    inverse = np.cumprod(np.full(len(data) + 1, np.uint64(pow(int(_ODD), -1, 1 << 64))), dtype=np.uint64)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * powers[:-1], dtype=np.uint64)])
-    return _mix((sums[stop] - sums[start]) * inverse[start] + _mix(key + (stop - start).astype(np.uint64)))
+    """A hash of each stretch's bytes and anchor, from sums of byte codes times powers of an odd number.
+
+    Stretches are in ascending order of where they start and stop.
+    """
+    names = np.empty(len(start), np.uint64)
+    most = PART + int((stop - start).max(initial=0)) + 1
+    powers = np.cumprod(np.full(most, _ODD), dtype=np.uint64)
+    inverse = np.cumprod(np.full(most, np.uint64(pow(int(_ODD), -1, 1 << 64))), dtype=np.uint64)
+    cuts = np.searchsorted(start, np.arange(0, len(data) + PART, PART)).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            begin = start[a]
+            codes = _BYTE[data[begin: stop[b - 1]]]
+            codes *= powers[: len(codes)]
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(codes, dtype=np.uint64)])
+            names[a:b] = (sums[stop[a:b] - begin] - sums[start[a:b] - begin]) * inverse[start[a:b] - begin]
+    return _mix(names + _mix(key + (stop - start).astype(np.uint64)))
+
+
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of all strings of `length` bytes: the first place of each run of strings with one anchor, the anchor's place and its hash."""
+    places, window, last = len(data) - length + 1, length - ANCHOR + 1, -1
+    found = []
+    for begin in range(0, places, PART):
+        hashes = _anchor_hashes(data[begin: begin + PART + length - 1])
+        least, size = (hashes & ~_LOW) | np.arange(len(hashes), dtype=np.uint64), 1
+        while 2 * size <= window:
+            least, size = np.minimum(least[:-size], least[size:]), 2 * size
+        if window > size:
+            least = np.minimum(least[: size - window], least[window - size:])
+        at = (least & _LOW).view(np.int64)
+        new = np.append(at[0] + begin != last, at[1:] != at[:-1])
+        last, first = at[-1] + begin, np.flatnonzero(new)
+        found.append((first + begin, at[first] + begin, hashes[at[first]]))
+    first, anchor, key = map(np.concatenate, zip(*found))
+    return first, anchor, key
 
 
 def _bucket(key: np.ndarray, buckets: int) -> np.ndarray:
@@ -103,29 +136,16 @@ class Block:
         self.key = self.name = np.zeros(0, np.uint64)
         if n < length:
             return
-        hashes = _anchor_hashes(self.data)
-        least = (hashes & ~_LOW) | np.arange(len(hashes), dtype=np.uint64)
-        window, size = length - ANCHOR + 1, 1
-        while 2 * size <= window:
-            least, size = np.minimum(least[:-size], least[size:]), 2 * size
-        if window > size:
-            least = np.minimum(least[: size - window], least[window - size:])
-        anchor = (least & _LOW).astype(np.int64)
-        ends = np.cumsum(self.sizes + 1) - 1
-        whole = np.ones(n - length + 1, bool)
-        edges = np.zeros(n + 1, np.int32)
-        np.add.at(edges, np.maximum(ends - length + 1, 0), 1)
-        np.add.at(edges, ends + 1, -1)
-        whole = np.cumsum(edges[: n - length + 1]) == 0
-        cut = np.ones(len(anchor), bool)
-        cut[1:] = (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])
-        first = np.flatnonzero(cut)
-        last = np.append(first[1:], len(anchor))
-        real = whole[first]
-        self.start, self.end = first[real], last[real]
-        self.anchor = anchor[self.start] - self.start
-        self.key = hashes[anchor[self.start]]
-        self.doc = self.ids[np.searchsorted(ends, self.start)]
+        first, anchor, key = _anchors(self.data, length)
+        # Stretches also end where strings would reach into the next document.
+        ends, places = np.cumsum(self.sizes + 1) - 1, n - length + 1
+        start = np.sort(np.concatenate([first, np.maximum(ends - length + 1, 0), ends + 1]))
+        start = start[np.append(True, start[1:] != start[:-1]) & (start < places)]
+        doc = np.searchsorted(ends, start)
+        real = ends[doc] >= start + length
+        run = np.searchsorted(first, start[real], "right") - 1
+        self.start, self.end = start[real], np.append(start[1:], places)[real]
+        self.anchor, self.key, self.doc = anchor[run] - self.start, key[run], self.ids[doc[real]]
         self.name = _names(self.data, self.start, self.end + length - 1, self.key)
 
 
@@ -275,7 +295,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         size = _joined(table, "sizes", np.uint16).astype(np.int64)
         text = np.frombuffer(b"".join(zstandard.decompress(t) for t in table.column("texts").to_pylist()), np.uint8)
         starts = np.cumsum(size) - size
-        key = _anchor_hashes(text)[starts + _joined(table, "anchors", np.uint16)]
+        key = _anchor_hashes(text[_spread(starts + _joined(table, "anchors", np.uint16), np.full(len(starts), ANCHOR))])[::ANCHOR]
         name = _names(text, starts, starts + size, key)
         order, first = _groups(key, name)
         count = np.diff(np.append(first, len(order)))

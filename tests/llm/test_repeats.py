@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import zstandard
 
+from curato.llm import bwt
 from curato.llm.bwt import repeated_intervals
-from curato.llm.repeats import remove_repeats
+from curato.llm.repeats import Block, remove_repeats
 
 
 def plain(docs: list[tuple[int, str | None]], length: int) -> dict[int, tuple[int, int, int, bytes]]:
@@ -53,6 +56,29 @@ def test_merged_transforms_at_depths_that_rounds_do_not_divide():
         assert len(set(zip(strings, found))) == len(set(strings)) == len(set(found))
 
 
+def test_a_transform_takes_few_sorts(monkeypatch):
+    sorts, sort = [], bwt._sorted_rows
+    monkeypatch.setattr(bwt, "_sorted_rows", lambda keys: sorts.append(len(keys)) or sort(keys))
+    text = np.random.default_rng(3).integers(97, 99, 900).astype(np.uint8)
+    order, before = bwt.transform(text, 50, 5)
+    ring = text.tobytes() * 2
+    assert order.tolist() == sorted(range(900), key=lambda k: (ring[k: k + 50], k))
+    assert before.tolist() == [int.from_bytes(ring[900 + k - 5: 900 + k] if k < 5 else ring[k - 5: k], "big") for k in order.tolist()]
+    assert len(sorts) <= 4
+
+
+def test_a_block_is_cut_into_stretches_in_little_memory():
+    text = np.random.default_rng(4).integers(97, 117, 1 << 20).astype(np.uint8)
+    text[-1] = 0xFF
+    row = {"ids": np.array([1]).tobytes(), "sizes": np.array([len(text) - 1]).tobytes(), "data": zstandard.compress(text.tobytes())}
+    tracemalloc.start()
+    block = Block(row, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (block.end - block.start).sum() == len(text) - 50
+    assert peak < 24 * len(text)
+
+
 def test_planted_passages_and_odd_texts(spark):
     rng = random.Random(4)
 
