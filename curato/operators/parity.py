@@ -1,8 +1,4 @@
-"""Compare what the curation makes of all load days with what was published on them.
-
-All days are curated by one merge: ids and customer keys get the load day in
-front, so that a day's batch meets only the history from before that day.
-"""
+"""Compare what the curation makes of all load days with what was published on them."""
 
 from __future__ import annotations
 
@@ -10,45 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curato.operators.quality import curate
-from curato.schemas import SILVER_COLUMNS
+from curato.schemas import SILVER_COLUMNS, SNAPSHOT_FIELDS
 
 COMPARED = [c for c in SILVER_COLUMNS if c != "id"]
-_DAY_LENGTH = len("yyyyMMdd")
-
-
-def _of_day(day: str, *columns: str) -> dict[str, Column]:
-    return {c: F.concat(F.col(day), F.col(c)) for c in columns}
-
-
-def _plain(text: Column) -> Column:
-    return F.substr(text, F.lit(_DAY_LENGTH + 1))
 
 
 def curate_days(batches: DataFrame, silver: DataFrame) -> DataFrame:
     """The valid rows that have an id, with their ``odate``, of every load day in ``batches``.
 
     ``batches`` holds standardised rows with their ``odate``.  The history of each
-    day is ``silver`` from before it.  A history row is repeated for each later day
-    on which its customer sent something, and for no other.
+    day is ``silver`` from before it.
     """
-    named = batches.where(F.col("id").isNotNull())
-    active = named.select(F.col("odate").alias("_day"), "cpf").where(F.col("cpf").isNotNull()).distinct()
-    history = silver.join(active, "cpf").where(F.col("odate") < F.col("_day")).withColumns(_of_day("_day", "id", "cpf"))
-    flagged = curate(named.withColumns(_of_day("odate", "id", "cpf")).drop("odate"), history.select(*SILVER_COLUMNS))
-    snapshots = F.transform("historical_data", lambda s: s.withField("cpf", _plain(s["cpf"])))
-    return flagged.where(F.col("valid") & F.col("id").isNotNull()).select(*SILVER_COLUMNS).withColumns({
-        "odate": F.substring("id", 1, _DAY_LENGTH), "id": _plain(F.col("id")), "cpf": _plain(F.col("cpf")), "historical_data": snapshots,
-    })
+    flagged = curate(batches.where(F.col("id").isNotNull()), silver, day="odate")
+    return flagged.where("valid").select(*SILVER_COLUMNS, "odate")
+
+
+def _set_digest(history: Column) -> Column:
+    """SHA-256 of a history as a set of snapshots; NULL for NULL."""
+    # With its length in front, no value can be taken for parts of others.
+    value = lambda v: F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-"))
+    text = lambda s: F.when(s.isNull(), "none").otherwise(F.concat(*[value(s[f]) for f in SNAPSHOT_FIELDS]))
+    return F.unhex(F.sha2(F.array_join(F.array_sort(F.array_distinct(F.transform(history, text))), ""), 256))
 
 
 def column_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per load day of ``old`` and column, in how many reviews the two tables differ, and how many only one of them has.
 
     Both hold one row, or equal copies of it, per ``odate`` and ``id``.  NULL equals
-    only NULL.  Histories are compared as sets of snapshots.
+    only NULL.  Histories are compared as sets of snapshots, by digests: they are
+    many times larger than the reviews and stay where they are.
     """
     def rows(table: DataFrame, name: str) -> DataFrame:
-        values = table.withColumn("historical_data", F.array_sort(F.array_distinct("historical_data")))
+        values = table.withColumn("historical_data", _set_digest(F.col("historical_data")))
         return values.where(F.col("id").isNotNull()).select("odate", "id", F.struct(*COMPARED).alias(name)).dropDuplicates(["odate", "id"])
 
     both = F.col("old").isNotNull() & F.col("new").isNotNull()

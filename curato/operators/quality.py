@@ -200,11 +200,12 @@ def _with_reasons(rows: DataFrame, on_duplicate: str, required) -> DataFrame:
     return rows.select("*", reasons.alias("reject_reasons"), (F.size(reasons) == 0).alias("valid"))
 
 
-def _null_id_rows(rows: DataFrame, copies: str | None = None) -> DataFrame:
+def _null_id_rows(rows: DataFrame, copies: str | None = None, *kept: str) -> DataFrame:
     out = rows.where(F.col("id").isNull())
     if copies is not None:
         out = out.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int"))))
     return out.select(
+        *kept,
         *[F.col(c).cast("string").alias(c) for c in SILVER_COLUMNS[:-1]],
         F.array().cast(HISTORY_TYPE).alias("historical_data"),
         F.lit(False).alias("_dup"),
@@ -213,7 +214,7 @@ def _null_id_rows(rows: DataFrame, copies: str | None = None) -> DataFrame:
 
 
 def curate(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject", keys=("cpf",),
-           required=REQUIRED_COLUMNS, **merge_options) -> DataFrame:
+           required=REQUIRED_COLUMNS, day: str | None = None, **merge_options) -> DataFrame:
     """Merge a standardised batch with history and flag every row.
 
     Adds ``reject_reasons``, ``valid`` and two helper flags: ``_dup`` marks ids
@@ -224,13 +225,22 @@ def curate(batch: DataFrame, history: DataFrame, on_duplicate: str = "reject", k
     duplicate test (an id with two or more batch rows) and the NULL-id rows
     (restored to their multiplicity) all come from that one aggregate.
     ``merge_options`` (salting) pass through to the merge.
+
+    ``day`` names a column with the load day, if both tables hold many of them.
+    Each day's batch is then curated with the history from before that day, and
+    the column comes first in the result.
     """
+    from curato.operators.loaddays import merge_load_days
     from curato.operators.reconcile import collapse_copies, merge_with_history
 
-    collapsed = collapse_copies(batch)
-    merged = merge_with_history(batch, history, keys, new_rows=collapsed, with_row_counts=True, **merge_options)
-    from_merge = merged.select(*SILVER_COLUMNS, (F.col("_rows") > 1).alias("_dup"), F.lit(True).alias("_merged"))
-    rows = from_merge.unionByName(_null_id_rows(collapsed, "_copies"))
+    days = [day] if day else []
+    collapsed = collapse_copies(batch, *days)
+    if day:
+        merged = merge_load_days(batch, history, day, keys, **merge_options)
+    else:
+        merged = merge_with_history(batch, history, keys, new_rows=collapsed, with_row_counts=True, **merge_options)
+    from_merge = merged.select(*days, *SILVER_COLUMNS, (F.col("_rows") > 1).alias("_dup"), F.lit(True).alias("_merged"))
+    rows = from_merge.unionByName(_null_id_rows(collapsed, "_copies", *days))
     return _with_reasons(rows, on_duplicate, required)
 
 

@@ -225,12 +225,13 @@ def _versions(df: DataFrame) -> Column:
     return F.max(F.struct(*[F.col(c) for c in VERSION_ORDER]))
 
 
-def _flat(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast("string").alias(c) for c in FLAT_SILVER_COLUMNS])
+def flat_rows(df: DataFrame, *kept: str) -> DataFrame:
+    """The flat silver columns as text, after the ``kept`` ones."""
+    return df.select(*kept, *[F.col(c).cast("string").alias(c) for c in FLAT_SILVER_COLUMNS])
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """Exact repeats of the flat silver columns collapsed into one row with ``_copies``.
+def collapse_copies(rows: DataFrame, *kept: str) -> DataFrame:
+    """Exact repeats of the flat silver columns, and the ``kept`` ones, collapsed into one row with ``_copies``.
 
     A hash aggregate combined map-side: it shuffles each distinct batch row
     once, spread over all its values (a hot key is not concentrated), and
@@ -238,7 +239,7 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     collapsed: its repeats are rare, and the pairs' snapshots are
     de-duplicated while they are collected anyway.
     """
-    return _flat(rows).groupBy(*FLAT_SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return flat_rows(rows, *kept).groupBy(*kept, *FLAT_SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def _pair_histories(new: DataFrame, old: DataFrame, keys, salt_buckets: int = 1) -> DataFrame:
@@ -253,7 +254,7 @@ def _pair_histories(new: DataFrame, old: DataFrame, keys, salt_buckets: int = 1)
     )
 
 
-def _changed_snapshots(version: Column, snapshots: Column) -> Column:
+def changed_snapshots(version: Column, snapshots: Column) -> Column:
     """The ``snapshots`` that differ from the new ``version``, in their order, with its segment."""
     # The timestamp nearly always tells two versions apart, so it is compared first.
     tracked = sorted(TRACKED_COLUMNS, key=lambda c: (c == "rating", c != "timestamp"))
@@ -285,9 +286,9 @@ def _with_histories(sides: DataFrame, new: DataFrame, old: DataFrame, keys) -> D
     tasks = max(HISTORY_PARTS, int(old.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = rows.repartition(tasks, *["_first_" + k for k in keys], "_part").join(by_key, match, "left")
 
-    one = _changed_snapshots(first, F.col("_snapshots"))
+    one = changed_snapshots(first, F.col("_snapshots"))
     none = F.array().cast(HISTORY_TYPE)
-    own = F.flatten(F.transform(F.filter("_versions", is_first), lambda v: _changed_snapshots(v, F.col("_snapshots"))))
+    own = F.flatten(F.transform(F.filter("_versions", is_first), lambda v: changed_snapshots(v, F.col("_snapshots"))))
     several = F.array_sort(F.array_distinct(F.concat(F.coalesce(own, none), F.coalesce("_more", none))))
     return rows.withColumn("historical_data", F.when(F.size("_versions") > 1, several).otherwise(one))
 
@@ -304,7 +305,7 @@ def merge_parts(batch: DataFrame, history: DataFrame, keys=("cpf",), with_histor
     keys = list(keys)
     collapsed = new_rows if new_rows is not None else collapse_copies(batch)
     new = collapsed.where(F.col("id").isNotNull())
-    old = _flat(history)
+    old = flat_rows(history)
 
     keyed_new, keyless_new = new.where(_keys_present(keys)), new.where(~_keys_present(keys))
     # History of other customers is left out before it is aggregated or sorted.

@@ -8,7 +8,6 @@ from curato.operators.parity import column_differences, curate_days
 from curato.operators.standardize import standardize_reviews
 from curato.plans import tables
 from curato.sources.bronze import with_lineage
-from curato.sources.workspace import fresh_folder
 
 
 def curation_parity(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +18,4 @@ def curation_parity(spark: SparkSession, folder: str) -> DataFrame:
     silver = tables.silver_snapshots(spark, folder)
     deliveries = tables.raw_deliveries(spark, folder).join(silver.select("odate").distinct(), "odate", "left_semi")
     curated = curate_days(standardize_reviews(with_lineage(deliveries, "odate"), "odate"), silver)
-    # Stored in the working folder first, so that the merge is not planned anew for each side of the comparison.
-    target = fresh_folder(spark, "curated-again")
-    curated.write.parquet(target)
-    return column_differences(silver, spark.read.schema(curated.schema).parquet(target))
+    return column_differences(silver, curated)
